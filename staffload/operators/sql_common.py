@@ -14,7 +14,9 @@ def _na(col: str) -> str:
     return f"CASE WHEN {col} IN {NA_LIST} THEN NULL ELSE {col} END AS {col}"
 
 
-TYPED_INPUTS = f"""
+def typed_inputs(start: str = "2023-01-01", end: str = "2023-12-31", booking_filter: str = "TRUE") -> str:
+    """The shared CTEs for a period and an optional filter on the typed bookings."""
+    return f"""
 WITH r AS (
   SELECT row_id, {_na('acc')}, {_na('name')}, {_na('branch')}, {_na('job_title')},
          CAST(member_from AS DATE) AS member_from, CAST(member_to AS DATE) AS member_to,
@@ -29,7 +31,7 @@ a AS (
 ),
 alldays AS (
   SELECT CAST(d AS DATE) AS day
-  FROM generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2023-12-31', INTERVAL 1 DAY) g(d)
+  FROM generate_series(TIMESTAMP '{start}', TIMESTAMP '{end}', INTERVAL 1 DAY) g(d)
 ),
 cal0 AS (
   SELECT day, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
@@ -44,7 +46,7 @@ cal AS (
 mdays AS (
   SELECT r.row_id AS roster_row_id, r.acc, d.day
   FROM r JOIN alldays d
-    ON d.day BETWEEN COALESCE(r.member_from, DATE '2023-01-01') AND COALESCE(r.member_to, DATE '2023-12-31')
+    ON d.day BETWEEN COALESCE(r.member_from, DATE '{start}') AND COALESCE(r.member_to, DATE '{end}')
   WHERE r.acc IS NOT NULL
 ),
 ldays AS (
@@ -60,7 +62,7 @@ wdays AS (
 adays AS (
   SELECT a.row_id AS booking_row_id, a.username, a.project, d.day, a.hours_per_day
   FROM a JOIN alldays d ON d.day BETWEEN a.from_date AND a.to_date
-  WHERE a.username IS NOT NULL
+  WHERE a.username IS NOT NULL AND ({booking_filter})
 ),
 dhours AS (
   SELECT username, day, CAST(SUM(COALESCE(hours_per_day, 0)) AS DECIMAL(22,4)) AS hours
@@ -81,3 +83,6 @@ wu AS (
               ELSE 'Not full Allocated' END AS status
   FROM util
 )"""
+
+
+TYPED_INPUTS = typed_inputs()

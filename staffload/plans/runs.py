@@ -7,13 +7,20 @@ week, month 6 and week 3 of 2023 (12 to 16 June), unless told otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staffload.functions.calendar import Period, ReportWeek
+from staffload.operators import analytics as A
+from staffload.operators import approx as P
 from staffload.operators import days as D
+from staffload.operators import daylevel as X
 from staffload.operators import headcounts as H
 from staffload.operators import lists as L
+from staffload.operators import quality as Q
 from staffload.operators import utilization as U
+from staffload.sources.schemas import ALLOCATION_COLUMNS, check_columns
 from staffload.sources.tables import read_allocations, read_roster
 
 REPORT_YEAR = Period.year(2023)
@@ -135,3 +142,121 @@ def not_full_list(spark, data_dir, month=6, week_number=3):
 def idle_list(spark, data_dir, month=6, week_number=3):
     week = chosen_week(month, week_number)
     return L.idle_list(roster(spark, data_dir), utilization(spark, data_dir, week), week)
+
+
+AS_OF_CUTOFF = dt.datetime(2023, 6, 19)
+CROSS_YEAR_PERIOD = Period.of("2023-07-01", "2024-03-31")
+
+
+def leave_days_by_week(spark, data_dir):
+    return X.leave_days_by_week(roster(spark, data_dir), REPORT_YEAR)
+
+
+def overbooked_weeks(spark, data_dir):
+    return A.overbooked_weeks(utilization(spark, data_dir))
+
+
+def top_booked_people(spark, data_dir):
+    return A.top_booked_people(utilization(spark, data_dir), 10)
+
+
+def monthly_utilization(spark, data_dir):
+    return A.monthly_utilization(utilization(spark, data_dir))
+
+
+def person_year_summary(spark, data_dir):
+    return A.person_year_summary(utilization(spark, data_dir))
+
+
+def idle_streaks(spark, data_dir):
+    return A.idle_streaks(utilization(spark, data_dir), A.report_weeks(spark, REPORT_YEAR))
+
+
+def status_transitions(spark, data_dir):
+    return A.status_transitions(utilization(spark, data_dir), A.report_weeks(spark, REPORT_YEAR))
+
+
+def utilization_as_of(spark, data_dir, cutoff=AS_OF_CUTOFF):
+    return A.utilization_as_of(roster(spark, data_dir), allocations(spark, data_dir), cutoff, REPORT_YEAR)
+
+
+def utilization_by_branch(spark, data_dir):
+    return A.utilization_by_attribute(utilization(spark, data_dir), roster(spark, data_dir), "branch")
+
+
+def utilization_by_job_title(spark, data_dir):
+    return A.utilization_by_attribute(utilization(spark, data_dir), roster(spark, data_dir), "job_title")
+
+
+def org_capacity_by_week(spark, data_dir):
+    return A.org_capacity_by_week(utilization(spark, data_dir))
+
+
+def project_weekly_hours(spark, data_dir):
+    return X.project_weekly_hours(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def ignored_hours(spark, data_dir):
+    return X.ignored_hours(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def late_bookings(spark, data_dir):
+    return X.late_bookings(allocations(spark, data_dir), REPORT_YEAR)
+
+
+def weekly_utilization_for_period(spark, data_dir, period=CROSS_YEAR_PERIOD):
+    return U.weekly_utilization(roster(spark, data_dir), allocations(spark, data_dir), period)
+
+
+def overbooked_days(spark, data_dir):
+    return X.overbooked_days(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def unbooked_working_days(spark, data_dir):
+    return X.unbooked_working_days(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def validate_roster(spark, data_dir):
+    return Q.validate_roster(roster(spark, data_dir))
+
+
+def validate_allocations(spark, data_dir):
+    return Q.validate_allocations(allocations(spark, data_dir), roster(spark, data_dir))
+
+
+def unmatched_bookings(spark, data_dir):
+    return Q.unmatched_bookings(allocations(spark, data_dir), roster(spark, data_dir), REPORT_YEAR)
+
+
+def account_case_variants(spark, data_dir):
+    return Q.account_case_variants(roster(spark, data_dir), allocations(spark, data_dir))
+
+
+def overlapping_spells(spark, data_dir):
+    return Q.overlapping_spells(roster(spark, data_dir), REPORT_YEAR)
+
+
+def repeated_bookings(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/allocations.parquet")
+    check_columns(raw, ALLOCATION_COLUMNS, "allocations")
+    return Q.repeated_bookings(raw)
+
+
+def merged_membership_spells(spark, data_dir):
+    return Q.merged_membership_spells(roster(spark, data_dir), REPORT_YEAR)
+
+
+def directory_conflicts(spark, data_dir):
+    return Q.directory_conflicts(roster(spark, data_dir))
+
+
+def approx_total_headcount(spark, data_dir):
+    return P.approx_total_headcount(D.working_days(roster(spark, data_dir), REPORT_YEAR))
+
+
+def effort_percentiles(spark, data_dir):
+    return P.effort_percentiles(utilization(spark, data_dir))
+
+
+def approx_project_headcount(spark, data_dir):
+    return P.approx_project_headcount(allocations(spark, data_dir), REPORT_YEAR)
