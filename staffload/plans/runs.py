@@ -20,6 +20,9 @@ from staffload.operators import headcounts as H
 from staffload.operators import lists as L
 from staffload.operators import quality as Q
 from staffload.operators import utilization as U
+from staffload.plans import report as R
+from staffload.session import run_dir
+from staffload.sources import sheets as S
 from staffload.sources.schemas import ALLOCATION_COLUMNS, check_columns
 from staffload.sources.tables import read_allocations, read_roster
 
@@ -260,3 +263,44 @@ def effort_percentiles(spark, data_dir):
 
 def approx_project_headcount(spark, data_dir):
     return P.approx_project_headcount(allocations(spark, data_dir), REPORT_YEAR)
+
+
+def sheet_rows(spark, data_dir):
+    return spark.read.parquet(f"{data_dir}/sheet_rows.parquet")
+
+
+def ingest_roster_sheets(spark, data_dir):
+    return S.ingest_roster_sheets(sheet_rows(spark, data_dir)).rows
+
+
+def ingest_allocation_sheets(spark, data_dir):
+    return S.ingest_allocation_sheets(sheet_rows(spark, data_dir)).rows
+
+
+def weekly_report(spark, data_dir, month=6, week_number=3):
+    return R.weekly_report(
+        spark, f"{data_dir}/roster.parquet", f"{data_dir}/allocations.parquet",
+        run_dir(spark, "weekly_report"), chosen_week(month, week_number),
+    )
+
+
+def refresh_utilization_table(spark, data_dir):
+    return R.refresh_utilization_table(
+        spark, f"{data_dir}/roster.parquet", f"{data_dir}/allocations.parquet",
+        run_dir(spark, "refresh_utilization_table"), REPORT_YEAR,
+    )
+
+
+def report_backfill(spark, data_dir):
+    return R.report_backfill(
+        spark, f"{data_dir}/roster.parquet", f"{data_dir}/allocations.parquet",
+        run_dir(spark, "report_backfill"), REPORT_YEAR,
+    )
+
+
+def write_report(spark, data_dir, month=6, week_number=3, fmt="parquet"):
+    week = chosen_week(month, week_number)
+    out = run_dir(spark, f"write_report_{fmt}")
+    report = R.build_report(roster(spark, data_dir), allocations(spark, data_dir), week, REPORT_YEAR)
+    schemas = R.write_report(report, out, fmt)
+    return R.written_counts(spark, out, schemas, fmt, week)
