@@ -44,18 +44,23 @@ def _tagged(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, **v
     return days.select("acc", *week_columns(F.col("day")), F.weekday("day").alias("slot"), *values.keys())
 
 
-def week_slots(roster: DataFrame, allocations: DataFrame | None, period: Period) -> DataFrame:
-    """Per (account, week): per weekday slot the spell count, leave flag and booked hours."""
+def week_slots(roster: DataFrame | None, allocations: DataFrame | None, period: Period) -> DataFrame:
+    """Per (account, week): per weekday slot the spell count, leave flag and booked hours.
+
+    Either input may be left out to get the slots of the other alone.
+    """
     none_int = F.lit(None).cast("int")
     none_hours = F.lit(None).cast("decimal(12,4)")
     lo, hi = spell_bounds(period)
-    parts = [
-        _tagged(spell_rows(roster), "acc", lo, hi, period, spells=F.lit(1), leave=none_int, hours=none_hours),
-        _tagged(
-            typed_leave_rows(roster), "acc", F.col("off_from"), F.col("off_to"), period,
-            spells=none_int, leave=F.lit(1), hours=none_hours,
-        ),
-    ]
+    parts = []
+    if roster is not None:
+        parts += [
+            _tagged(spell_rows(roster), "acc", lo, hi, period, spells=F.lit(1), leave=none_int, hours=none_hours),
+            _tagged(
+                typed_leave_rows(roster), "acc", F.col("off_from"), F.col("off_to"), period,
+                spells=none_int, leave=F.lit(1), hours=none_hours,
+            ),
+        ]
     if allocations is not None:
         parts.append(
             _tagged(

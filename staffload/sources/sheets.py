@@ -88,32 +88,39 @@ def first_sheet_rows(sheet_rows: DataFrame, prefix: str) -> DataFrame:
     return sheet_rows.filter(F.col("file_name").startswith(prefix) & (F.col("sheet_index") == 0))
 
 
-def ingest_sheets(sheet_rows: DataFrame, layout: SheetLayout) -> Ingested:
-    """Parse the first sheets of one kind of workbook into typed rows."""
-    rows = first_sheet_rows(sheet_rows, layout.prefix)
-    heads = rows.filter(F.col("row_number") == 1).select(
+def header_positions(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Per file, the 1-based position of each known header in row 1 (0 when absent)."""
+    return rows.filter(F.col("row_number") == 1).select(
         "file_name",
         *[F.array_position(F.col("cells"), h).cast("int").alias(f"p_{c}") for h, c in layout.headers.items()],
     )
+
+
+def header_complete(layout: SheetLayout) -> Column:
     complete = F.lit(True)
     for c in layout.required.values():
-        complete = complete & (F.col(f"p_{c}") > 0)
-    files = rows.select("file_name").distinct()
-    with_head = files.join(heads, "file_name", "left")
+        complete = complete & (F.coalesce(F.col(f"p_{c}"), F.lit(0)) > 0)
+    return complete
+
+
+def missing_headers(layout: SheetLayout) -> Column:
     missing = [F.when(F.coalesce(F.col(f"p_{c}"), F.lit(0)) == 0, F.lit(h)) for h, c in layout.required.items()]
-    rejected = with_head.filter(~F.coalesce(complete, F.lit(False))).select(
-        "file_name", F.filter(F.array(*missing), lambda x: x.isNotNull()).alias("missing_headers")
-    )
-    good_heads = heads.filter(complete)
+    return F.filter(F.array(*missing), lambda x: x.isNotNull())
 
+
+def data_rows(rows: DataFrame) -> DataFrame:
+    """Rows after the header that hold at least one non-empty cell."""
     blank = F.forall(F.col("cells"), lambda x: x.isNull() | x.isin(NA_TEXTS))
-    data = rows.filter((F.col("row_number") > 1) & ~blank).join(good_heads, "file_name")
+    return rows.filter((F.col("row_number") > 1) & ~blank)
+
 
+def parse_rows(joined: DataFrame, layout: SheetLayout) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and bad cells from data rows that carry their file's header positions."""
     def cell(c: str) -> Column:
         pos = F.col(f"p_{c}")
         return F.when(pos > 0, na_to_null(F.try_element_at(F.col("cells"), pos)))
 
-    texts = data.select("file_name", "row_number", *[cell(c).alias(c) for c in layout.headers.values()])
+    texts = joined.select("file_name", "row_number", *[cell(c).alias(c) for c in layout.headers.values()])
     parsed = {c: F.col(c) for c in layout.headers.values()}
     for c in layout.dates:
         parsed[c] = _parse_date(F.col(c))
@@ -123,13 +130,27 @@ def ingest_sheets(sheet_rows: DataFrame, layout: SheetLayout) -> Ingested:
     bad = [F.when(F.col(c).isNotNull() & parsed[c].isNull(), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
            for c in checked]
     typed = texts.select(
-        "file_name", "row_number", *[parsed[c].alias(c) for c in layout.headers.values()],
+        "file_name", F.col("row_number").cast("int").alias("row_number"),
+        *[parsed[c].alias(c) for c in layout.headers.values()],
         F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("bad"),
     )
     good = typed.filter(F.size("bad") == 0).select("file_name", "row_number", *layout.columns)
     quarantine = typed.filter(F.size("bad") > 0).select(
         "file_name", "row_number", F.explode("bad").alias("b")
     ).select("file_name", "row_number", "b.column", "b.value")
+    return good, quarantine
+
+
+def ingest_sheets(sheet_rows: DataFrame, layout: SheetLayout) -> Ingested:
+    """Parse the first sheets of one kind of workbook into typed rows."""
+    rows = first_sheet_rows(sheet_rows, layout.prefix)
+    heads = header_positions(rows, layout)
+    with_head = rows.select("file_name").distinct().join(heads, "file_name", "left")
+    rejected = with_head.filter(~header_complete(layout)).select(
+        "file_name", missing_headers(layout).alias("missing_headers")
+    )
+    joined = data_rows(rows).join(heads.filter(header_complete(layout)), "file_name")
+    good, quarantine = parse_rows(joined, layout)
     return Ingested(good, quarantine, rejected)
 
 
