@@ -15,6 +15,7 @@ from staffload.functions.calendar import Period, ReportWeek
 from staffload.operators import analytics as A
 from staffload.operators import approx as P
 from staffload.operators import days as D
+from staffload.operators import forecast as F_
 from staffload.operators import daylevel as X
 from staffload.operators import headcounts as H
 from staffload.operators import lists as L
@@ -304,3 +305,10 @@ def write_report(spark, data_dir, month=6, week_number=3, fmt="parquet"):
     report = R.build_report(roster(spark, data_dir), allocations(spark, data_dir), week, REPORT_YEAR)
     schemas = R.write_report(report, out, fmt)
     return R.written_counts(spark, out, schemas, fmt, week)
+
+
+def idle_forecast(spark, data_dir):
+    return F_.idle_forecast(
+        roster(spark, data_dir), allocations(spark, data_dir), R.reliable(utilization(spark, data_dir)),
+        A.report_weeks(spark, REPORT_YEAR), REPORT_YEAR,
+    )
