@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package from the repository root.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
 
 
 def data_dir(sf: str) -> str:
@@ -36,7 +39,7 @@ def spark():
 
 def oracle(sf_dir: str, sql: str) -> pd.DataFrame:
     """Run reference SQL on DuckDB over the raw tables; decimals stay exact."""
-    return duck(sf_dir).execute(sql).to_arrow_table().to_pandas()
+    return duck(sf_dir).sql(sql).to_arrow_table().to_pandas()
 
 
 def duck(sf_dir: str):
