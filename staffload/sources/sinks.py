@@ -18,7 +18,6 @@ from staffload.functions.calendar import WEEK_KEYS
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "nullValue": "",
     "emptyValue": '""',
@@ -28,7 +27,11 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# On read an unquoted empty field (a written null) becomes the NUL marker and
+# then null, while a quoted empty field stays empty text; only a text made of
+# a single NUL character would not survive the round trip.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true",
+                    "mode": "FAILFAST"}
 
 
 def write_dataset(
