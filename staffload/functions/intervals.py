@@ -33,3 +33,13 @@ def expand_days(lo: Column, hi: Column, period: Period) -> Column:
     """Generator column of the days of [lo, hi] inside the period."""
     clo, chi = clipped_bounds(lo, hi, period)
     return F.explode(day_sequence(clo, chi))
+
+
+def overlaps(lo: Column, hi: Column, period: Period) -> Column:
+    """The interval [lo, hi] has at least one day inside the period.
+
+    Filtering on it before expansion drops the other rows early; Catalyst
+    moves the filter below any rebalancing of the input.
+    """
+    clo, chi = clipped_bounds(lo, hi, period)
+    return clo <= chi

@@ -39,3 +39,19 @@ def status(hours: Column, working_days: Column, hours_per_day: int = HOURS_PER_D
         .when(hours == capacity(working_days, hours_per_day), F.lit(ALLOCATED))
         .otherwise(F.lit(NOT_FULL))
     )
+
+
+# Hours are summed as exact fixed-point integers (ten-thousandths of an hour):
+# long sums stay in generated code, while wide decimal sums fall back to
+# arbitrary-precision objects per row.
+FIXED_POINT_SCALE = 10000
+
+
+def to_fixed_point(hours: Column) -> Column:
+    """Exact hours (at most four decimal places) as a bigint of ten-thousandths."""
+    return (hours * F.lit(FIXED_POINT_SCALE)).cast("bigint")
+
+
+def from_fixed_point(units: Column) -> Column:
+    """A bigint of ten-thousandths back to exact decimal hours."""
+    return (units.cast("decimal(22,0)") * F.lit(1).cast("decimal(5,4)") / F.lit(FIXED_POINT_SCALE)).cast(HOURS_TYPE)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffload.functions.calendar import Period, ReportWeek, is_weekday, week_columns
-from staffload.functions.intervals import expand_days
+from staffload.functions.intervals import expand_days, overlaps
+from staffload.functions.status import from_fixed_point, to_fixed_point
 from staffload.operators.sql_common import TYPED_INPUTS as _T
 
 def zero_hours() -> Column:
@@ -77,7 +78,7 @@ def membership_days(roster: DataFrame, period: Period | None = None) -> DataFram
     """One row per roster row and calendar day of its spell within the period."""
     period = period or Period.year()
     lo, hi = spell_bounds(period)
-    return spell_rows(roster).select(
+    return spell_rows(roster).filter(overlaps(lo, hi, period)).select(
         F.col("row_id").alias("roster_row_id"), "acc", expand_days(lo, hi, period).alias("day")
     )
 
@@ -87,6 +88,7 @@ def leave_days(roster: DataFrame, period: Period | None = None) -> DataFrame:
     period = period or Period.year()
     return (
         typed_leave_rows(roster)
+        .filter(overlaps(F.col("off_from"), F.col("off_to"), period))
         .select("acc", expand_days(F.col("off_from"), F.col("off_to"), period).alias("day"))
         .distinct()
     )
@@ -109,7 +111,7 @@ def working_days(roster: DataFrame, period: Period | None = None, week: ReportWe
 def allocation_days(allocations: DataFrame, period: Period | None = None) -> DataFrame:
     """One row per usable booking and calendar day within the period, weekends included."""
     period = period or Period.year()
-    return usable_bookings(allocations).select(
+    return usable_bookings(allocations).filter(overlaps(F.col("from_date"), F.col("to_date"), period)).select(
         F.col("row_id").alias("booking_row_id"),
         "username",
         "project",
@@ -138,7 +140,7 @@ def daily_hours(allocations: DataFrame, period: Period | None = None) -> DataFra
     return (
         allocation_days(allocations, period)
         .groupBy("username", "day")
-        .agg(F.sum(F.coalesce(F.col("hours_per_day"), zero_hours())).cast(DAILY_HOURS_TYPE).alias("hours"))
+        .agg(from_fixed_point(F.sum(to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())))).alias("hours"))
     )
 
 

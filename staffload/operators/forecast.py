@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from staffload.functions.calendar import WEEK_KEYS, Period, is_weekday, week_columns
 from staffload.functions.intervals import expand_days
-from staffload.functions.status import IDLE
+from staffload.functions.status import IDLE, to_fixed_point
 from staffload.operators.days import usable_bookings, zero_hours
 from staffload.operators.utilization import SLOTS, slots_to_utilization, week_slots
 
@@ -45,7 +45,7 @@ def known_utilization(roster: DataFrame, allocations: DataFrame, period: Period)
         .filter(F.col("created_at").isNotNull())
         .select(
             F.col("username").alias("acc"), "created_at",
-            F.coalesce(F.col("hours_per_day"), zero_hours()).alias("hours"),
+            to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())).alias("hours"),
             expand_days(F.col("from_date"), F.col("to_date"), period).alias("day"),
         )
         .filter(is_weekday(F.col("day")) & (F.col("created_at") < previous_week_end(F.col("day"))))

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffload.functions.calendar import HOURS_PER_DAY, WEEK_KEYS, Period, ReportWeek, is_weekday, week_columns
-from staffload.functions.intervals import expand_days
+from staffload.functions.intervals import expand_days, overlaps
 from staffload.operators.sql_common import TYPED_INPUTS as _T
-from staffload.functions.status import HOURS_TYPE, effort, status
+from staffload.functions.status import effort, from_fixed_point, status, to_fixed_point
 from staffload.operators.days import (
     zero_hours,
     resolve_period,
@@ -39,7 +39,9 @@ UTILIZATION_COLUMNS = ["acc", *WEEK_KEYS, "hours", "working_days", "effort", "st
 
 def _tagged(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, **values: Column) -> DataFrame:
     """Expand [lo, hi] of each row to weekdays, keeping the account and the given values."""
-    days = df.select(F.col(acc).alias("acc"), expand_days(lo, hi, period).alias("day"), *[v.alias(k) for k, v in values.items()])
+    days = df.filter(overlaps(lo, hi, period)).select(
+        F.col(acc).alias("acc"), expand_days(lo, hi, period).alias("day"), *[v.alias(k) for k, v in values.items()]
+    )
     days = days.filter(is_weekday(F.col("day")))
     return days.select("acc", *week_columns(F.col("day")), F.weekday("day").alias("slot"), *values.keys())
 
@@ -50,7 +52,7 @@ def week_slots(roster: DataFrame | None, allocations: DataFrame | None, period:
     Either input may be left out to get the slots of the other alone.
     """
     none_int = F.lit(None).cast("int")
-    none_hours = F.lit(None).cast("decimal(12,4)")
+    none_hours = F.lit(None).cast("bigint")
     lo, hi = spell_bounds(period)
     parts = []
     if roster is not None:
@@ -65,7 +67,7 @@ def week_slots(roster: DataFrame | None, allocations: DataFrame | None, period:
         parts.append(
             _tagged(
                 usable_bookings(allocations), "username", F.col("from_date"), F.col("to_date"), period,
-                spells=none_int, leave=none_int, hours=F.coalesce(F.col("hours_per_day"), zero_hours()),
+                spells=none_int, leave=none_int, hours=to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())),
             )
         )
     rows = reduce(DataFrame.unionByName, parts)
@@ -87,10 +89,10 @@ def _working(k: int) -> Column:
 def slots_to_utilization(slots: DataFrame, hours_per_day: int = HOURS_PER_DAY) -> DataFrame:
     """Collapse weekday slots into hours, working days, effort and status."""
     wd = reduce(lambda a, b: a + b, [_working(k) for k in SLOTS]).cast("bigint")
-    hours = reduce(
+    hours = from_fixed_point(reduce(
         lambda a, b: a + b,
-        [(_working(k) * F.coalesce(F.col(f"h{k}"), zero_hours())) for k in SLOTS],
-    ).cast(HOURS_TYPE)
+        [(_working(k) * F.coalesce(F.col(f"h{k}"), F.lit(0).cast("bigint"))) for k in SLOTS],
+    ))
     out = slots.select("acc", *WEEK_KEYS, hours.alias("hours"), wd.alias("working_days"))
     out = out.filter(F.col("working_days") > 0)
     return out.select(

@@ -35,11 +35,13 @@ def chosen_week(month: int = 6, week_number: int = 3, year: int = 2023) -> Repor
 
 
 def roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_roster(spark, f"{data_dir}/roster.parquet")
+    return read_roster(spark, f"{data_dir}/roster.parquet", min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def allocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_allocations(spark, f"{data_dir}/allocations.parquet")
+    return read_allocations(
+        spark, f"{data_dir}/allocations.parquet", min_partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 def utilization(spark: SparkSession, data_dir: str, week: ReportWeek | None = None) -> DataFrame:

@@ -64,14 +64,33 @@ def typed_allocations(raw: DataFrame) -> DataFrame:
     return raw.select(*declared, *extra)
 
 
-def read_roster(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def spread(raw: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than ``min_partitions``.
+
+    Interval rows expand into many day rows inside the scan's tasks.  A
+    large input is split by the scan into many tasks anyway; a small one
+    (a few files, each one row group) would leave most cores idle, so its
+    few rows are redistributed round-robin first.
+    """
+    if min_partitions and raw.rdd.getNumPartitions() < min_partitions:
+        return raw.repartition(min_partitions)
+    return raw
+
+
+def read_roster(spark: SparkSession, path: str, fmt: str = "parquet", min_partitions: int | None = None) -> DataFrame:
     """Typed scan of a roster dataset (Parquet by default, or CSV with a header)."""
-    return typed_roster(_read(spark, path, fmt, None))
+    raw = _read(spark, path, fmt, None)
+    check_columns(raw, ROSTER_COLUMNS, "roster")
+    return typed_roster(spread(raw, min_partitions))
 
 
-def read_allocations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_allocations(
+    spark: SparkSession, path: str, fmt: str = "parquet", min_partitions: int | None = None
+) -> DataFrame:
     """Typed scan of an allocation report dataset."""
-    return typed_allocations(_read(spark, path, fmt, None))
+    raw = _read(spark, path, fmt, None)
+    check_columns(raw, ALLOCATION_COLUMNS, "allocations")
+    return typed_allocations(spread(raw, min_partitions))
 
 
 # Reference SQL (DuckDB, over the raw tables).
