@@ -46,10 +46,15 @@ def _tagged(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, **v
     return days.select("acc", *week_columns(F.col("day")), F.weekday("day").alias("slot"), *values.keys())
 
 
-def week_slots(roster: DataFrame | None, allocations: DataFrame | None, period: Period) -> DataFrame:
+def week_slots(
+    roster: DataFrame | None, allocations: DataFrame | None, period: Period, with_counts: bool = False
+) -> DataFrame:
     """Per (account, week): per weekday slot the spell count, leave flag and booked hours.
 
-    Either input may be left out to get the slots of the other alone.
+    Hours ``h0``..``h4`` are fixed-point bigints (see ``to_fixed_point``).
+    Either input may be left out to get the slots of the other alone; with
+    ``with_counts`` the number of booking rows per slot (``n0``..``n4``) is
+    added.
     """
     none_int = F.lit(None).cast("int")
     none_hours = F.lit(None).cast("bigint")
@@ -68,9 +73,9 @@ def week_slots(roster: DataFrame | None, allocations: DataFrame | None, period:
             _tagged(
                 usable_bookings(allocations), "username", F.col("from_date"), F.col("to_date"), period,
                 spells=none_int, leave=none_int, hours=to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())),
-            )
+            ).withColumn("booked", F.lit(1))
         )
-    rows = reduce(DataFrame.unionByName, parts)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     aggs = []
     for k in SLOTS:
         here = F.col("slot") == k
@@ -79,9 +84,23 @@ def week_slots(roster: DataFrame | None, allocations: DataFrame | None, period:
             F.max(F.when(here, F.col("leave"))).alias(f"l{k}"),
             F.sum(F.when(here, F.col("hours"))).alias(f"h{k}"),
         ]
+        if with_counts:
+            aggs.append(F.sum(F.when(here, F.col("booked"))).alias(f"n{k}"))
     return rows.groupBy("acc", *WEEK_KEYS).agg(*aggs)
 
 
+def slot_day(k: int) -> Column:
+    """The date of weekday slot ``k`` of the reporting week in columns year, month, week_number."""
+    third = F.date_add(F.make_date(F.col("year"), F.col("month"), F.lit(1)), 2)
+    monday = F.date_add(F.trunc(third, "week"), (F.col("week_number") - 1) * 7)
+    return F.date_add(monday, k)
+
+
+def working(k: int) -> Column:
+    """Working-day rows of slot ``k``: its spell rows, or 0 on leave."""
+    return _working(k)
+
+
 def _working(k: int) -> Column:
     return F.when(F.col(f"l{k}").isNull(), F.coalesce(F.col(f"s{k}"), F.lit(0))).otherwise(F.lit(0))
 
