@@ -132,11 +132,22 @@ def utilization_as_of(
 def report_weeks(spark, period: Period | None = None) -> DataFrame:
     """The reporting weeks of the period in order, with their position ``week_index`` (1-based).
 
-    The table has one row per reporting week, at most about 60 per year,
-    whatever the size of the data.
+    Derived from the period's dates alone (a few dozen rows per year), so it
+    is safe to broadcast whatever the size of the data.
     """
-    cal = work_calendar(spark, period).groupBy(*WEEK_KEYS).agg(F.max("day").alias("last_day"))
-    return cal.select("*", F.row_number().over(Window.orderBy(*WEEK_KEYS)).alias("week_index"))
+    period = period or Period.year()
+    weeks: dict[tuple[int, int, int], dt.date] = {}
+    day = period.start
+    while day <= period.end:
+        if day.weekday() < 5:
+            third = dt.date(day.year, day.month, 3)
+            first_monday = third - dt.timedelta(days=third.weekday())
+            monday = day - dt.timedelta(days=day.weekday())
+            key = (day.year, day.month, (monday - first_monday).days // 7 + 1)
+            weeks[key] = max(weeks.get(key, day), day)
+        day += dt.timedelta(days=1)
+    rows = [(*k, weeks[k], i + 1) for i, k in enumerate(sorted(weeks))]
+    return spark.createDataFrame(rows, "year int, month int, week_number int, last_day date, week_index int")
 
 
 def status_transitions(utilization: DataFrame, weeks: DataFrame) -> DataFrame:
