@@ -314,3 +314,7 @@ def idle_forecast(spark, data_dir):
         roster(spark, data_dir), allocations(spark, data_dir), R.reliable(utilization(spark, data_dir)),
         A.report_weeks(spark, REPORT_YEAR), REPORT_YEAR,
     )
+
+
+def bench_weeks(spark, data_dir):
+    return X.bench_weeks(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
