@@ -49,26 +49,33 @@ def roster_accounts(roster: DataFrame) -> DataFrame:
     return roster.filter(F.col("acc").isNotNull()).select("acc").distinct()
 
 
+def unknown_usernames(allocations: DataFrame, roster: DataFrame) -> DataFrame:
+    """Distinct non-null usernames that match no roster account exactly."""
+    names = allocations.filter(F.col("username").isNotNull()).select("username").distinct()
+    return names.join(roster_accounts(roster).withColumnRenamed("acc", "username"), "username", "left_anti")
+
+
 def validate_allocations(allocations: DataFrame, roster: DataFrame) -> DataFrame:
     """Allocation rows with unusable or suspicious values, one row per reason.
 
-    The unknown-account test looks usernames up among distinct roster
-    accounts; a username hot enough to skew the lookup is split by adaptive
-    skew-join handling.
+    Row-local checks need no join.  For unknown accounts, usernames are
+    first reduced to the distinct unknown ones, and rows are then matched
+    against that set only, so rows of known accounts, however many one
+    account has, never meet in a join partition; adaptive execution
+    broadcasts the unknown set when its measured size is small.
     """
-    known = roster_accounts(roster).select(F.col("acc").alias("username"), F.lit(True).alias("known"))
-    tagged = allocations.select("row_id", "username", "from_date", "to_date", "hours_per_day").join(
-        known, "username", "left"
-    )
     named = F.col("username").isNotNull()
     checks = [
         ("date_null", INVALID, named & (F.col("from_date").isNull() | F.col("to_date").isNull())),
         ("username_null", WARNING, ~named),
         ("reversed", WARNING, F.col("to_date") < F.col("from_date")),
         ("hours_null", WARNING, named & F.col("hours_per_day").isNull()),
-        ("unknown_account", WARNING, named & F.col("known").isNull()),
     ]
-    return _reasons(tagged, ["row_id", "username"], checks)
+    local = _reasons(allocations, ["row_id", "username"], checks)
+    unknown = allocations.select("row_id", "username").join(
+        unknown_usernames(allocations, roster), "username", "left_semi"
+    ).select("row_id", "username", F.lit("unknown_account").alias("reason"), F.lit(WARNING).alias("severity"))
+    return local.unionByName(unknown)
 
 
 def booked_days_in(period: Period) -> Column:
