@@ -151,12 +151,19 @@ def report_weeks(spark, period: Period | None = None) -> DataFrame:
 
 
 def status_transitions(utilization: DataFrame, weeks: DataFrame) -> DataFrame:
-    """People per (week, previous status, status) between consecutive reporting weeks."""
+    """People per (week, previous status, status) between consecutive reporting weeks.
+
+    The previous week's row comes from ``lag`` over the account's weeks in
+    order; a window partition holds one row per reporting week at most.
+    """
     u = utilization.join(F.broadcast(weeks.select(*WEEK_KEYS, "week_index")), WEEK_KEYS)
-    prev = u.select("acc", (F.col("week_index") + 1).alias("week_index"), F.col("status").alias("from_status"))
-    cur = u.select("acc", "week_index", *WEEK_KEYS, F.col("status").alias("to_status"))
+    w = Window.partitionBy("acc").orderBy("week_index")
+    paired = u.select(
+        *WEEK_KEYS, "week_index", F.col("status").alias("to_status"),
+        F.lag("status").over(w).alias("from_status"), F.lag("week_index").over(w).alias("prev_index"),
+    )
     return (
-        cur.join(prev, ["acc", "week_index"])
+        paired.filter(F.col("prev_index") == F.col("week_index") - 1)
         .groupBy(*WEEK_KEYS, "from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("people"))
     )

@@ -57,17 +57,23 @@ def total_headcount(capacity: DataFrame, week: ReportWeek | None = None) -> Data
 def weekly_summary(utilization: DataFrame, week: ReportWeek | None = None) -> DataFrame:
     """Total people and people per status in long form, sparse.
 
-    One aggregation over utilization gives the status counts; the totals are
-    their sums per week, which is the number of people with working days.
+    One aggregation per week counts all people and each status at once; the
+    counts are then unpivoted and zero counts dropped, so utilization is
+    read once and shuffled only as partial counts per week.
     """
-    by_status = (
-        in_week(utilization, week)
-        .groupBy(*WEEK_KEYS, "status")
-        .agg(F.count(F.lit(1)).alias("headcount"))
+    def count_of(status: str):
+        return F.count(F.when(F.col("status") == status, F.lit(1)))
+
+    counts = in_week(utilization, week).groupBy(*WEEK_KEYS).agg(
+        F.count(F.lit(1)).alias(TOTAL), *[count_of(s).alias(s) for s in (ALLOCATED, NOT_FULL, IDLE)]
     )
-    totals = by_status.groupBy(*WEEK_KEYS).agg(F.sum("headcount").cast("bigint").alias("headcount"))
-    return by_status.select(*WEEK_KEYS, F.col("status").alias("type"), "headcount").unionByName(
-        totals.select(*WEEK_KEYS, F.lit(TOTAL).alias("type"), "headcount")
+    long = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("type"), F.col(f"`{t}`").alias("headcount")) for t in SUMMARY_TYPES
+    ])).alias("c")
+    return (
+        counts.select(*WEEK_KEYS, long)
+        .select(*WEEK_KEYS, "c.type", F.col("c.headcount").cast("bigint").alias("headcount"))
+        .filter(F.col("headcount") > 0)
     )
 
 

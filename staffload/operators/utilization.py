@@ -1,9 +1,10 @@
 """Weekly utilization: booked hours against working-day capacity.
 
-The plan needs exactly one shuffle.  Spell days, leave days and booking days
-are expanded where they are read, tagged with their reporting week and their
-weekday slot (Monday = 0 .. Friday = 4), and aggregated by (account, week)
-into five slots of (spell rows, leave flag, booked hours).  The partial
+The plan needs exactly one shuffle.  Spells, leave and bookings are expanded
+where they are read into one row per interval and reporting week, with a mask
+of the weekdays (slots Monday = 0 .. Friday = 4) the interval covers, and
+aggregated by (account, week) into five slots of (spell rows, leave flag,
+booked hours).  The partial
 aggregation runs before the exchange, so a hot account such as a placeholder
 that holds a tenth of all bookings sends at most one row per week from each
 map task.  No day-level row is ever shuffled or joined.
@@ -20,8 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffload.functions.calendar import HOURS_PER_DAY, WEEK_KEYS, Period, ReportWeek, is_weekday, week_columns
-from staffload.functions.intervals import expand_days, overlaps
+from staffload.functions.calendar import HOURS_PER_DAY, WEEK_KEYS, Period, ReportWeek, week_columns
+from staffload.functions.intervals import clipped_bounds
 from staffload.operators.sql_common import TYPED_INPUTS as _T
 from staffload.functions.status import effort, from_fixed_point, status, to_fixed_point
 from staffload.operators.days import (
@@ -38,12 +39,30 @@ UTILIZATION_COLUMNS = ["acc", *WEEK_KEYS, "hours", "working_days", "effort", "st
 
 
 def _tagged(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, **values: Column) -> DataFrame:
-    """Expand [lo, hi] of each row to weekdays, keeping the account and the given values."""
-    days = df.filter(overlaps(lo, hi, period)).select(
-        F.col(acc).alias("acc"), expand_days(lo, hi, period).alias("day"), *[v.alias(k) for k, v in values.items()]
+    """Expand [lo, hi] of each row to reporting weeks, with a mask of the weekdays it covers.
+
+    One row per interval and reporting week instead of one per day: the
+    interval is clipped to the period, split at ISO-week boundaries (a week
+    that spans a month end gives one row per month), and ``in0``..``in4``
+    tell which of Monday..Friday of that week lie inside the interval and in
+    the row's month.  A month-long booking gives about six rows, not thirty.
+    """
+    clo, chi = clipped_bounds(lo, hi, period)
+    weeks = df.filter(clo <= chi).select(
+        F.col(acc).alias("acc"), clo.alias("_lo"), chi.alias("_hi"), *[v.alias(k) for k, v in values.items()],
+        F.explode(F.sequence(F.trunc(clo, "week"), F.trunc(chi, "week"), F.expr("interval 7 days"))).alias("_mon"),
     )
-    days = days.filter(is_weekday(F.col("day")))
-    return days.select("acc", *week_columns(F.col("day")), F.weekday("day").alias("slot"), *values.keys())
+    friday = F.date_add(F.col("_mon"), 4)
+    anchors = F.when(F.month("_mon") == F.month(friday), F.array(F.col("_mon"))).otherwise(
+        F.array(F.col("_mon"), friday)
+    )
+    parts = weeks.select("*", F.explode(anchors).alias("_a"))
+    masks = []
+    for k in SLOTS:
+        day = F.date_add(F.col("_mon"), k)
+        masks.append((day.between(F.col("_lo"), F.col("_hi")) & (F.month(day) == F.month("_a"))).alias(f"in{k}"))
+    tagged = parts.select("acc", *week_columns(F.col("_a")), *masks, *values.keys())
+    return tagged.filter(reduce(lambda a, b: a | b, [F.col(f"in{k}") for k in SLOTS]))
 
 
 def week_slots(
@@ -78,7 +97,7 @@ def week_slots(
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     aggs = []
     for k in SLOTS:
-        here = F.col("slot") == k
+        here = F.col(f"in{k}")
         aggs += [
             F.sum(F.when(here, F.col("spells"))).alias(f"s{k}"),
             F.max(F.when(here, F.col("leave"))).alias(f"l{k}"),
