@@ -11,9 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffload.functions.calendar import HOURS_PER_DAY, WEEK_KEYS, Period, week_columns, week_last_day
+from staffload.functions.calendar import HOURS_PER_DAY, WEEK_KEYS, Period
 from staffload.functions.status import ALLOCATED, HOURS_TYPE, IDLE, NOT_FULL, capacity, effort, status
-from staffload.operators.days import work_calendar
 from staffload.operators.lists import first_directory_rows
 from staffload.operators.sql_common import TYPED_INPUTS as _T
 from staffload.operators.sql_common import typed_inputs

@@ -22,11 +22,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffload.functions.calendar import WEEK_KEYS, Period, is_weekday, week_columns
-from staffload.functions.intervals import expand_days
+from staffload.functions.calendar import WEEK_KEYS, Period
 from staffload.functions.status import IDLE, to_fixed_point
 from staffload.operators.days import usable_bookings, zero_hours
-from staffload.operators.utilization import SLOTS, slots_to_utilization, week_slots
+from staffload.operators.utilization import SLOTS, week_rows, slot_day, slots_to_utilization, week_slots
+from staffload.session import reliable
 
 FEATURES = ["known_effort", "prev_idle", "prev_effort", "idle_share_4"]
 
@@ -40,19 +40,15 @@ def previous_week_end(day: Column) -> Column:
 
 def known_utilization(roster: DataFrame, allocations: DataFrame, period: Period) -> DataFrame:
     """Weekly utilization counting only bookings entered before the previous reporting week ended."""
-    rows = (
-        usable_bookings(allocations)
-        .filter(F.col("created_at").isNotNull())
-        .select(
-            F.col("username").alias("acc"), "created_at",
-            to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())).alias("hours"),
-            expand_days(F.col("from_date"), F.col("to_date"), period).alias("day"),
-        )
-        .filter(is_weekday(F.col("day")) & (F.col("created_at") < previous_week_end(F.col("day"))))
-        .select("acc", *week_columns(F.col("day")), F.weekday("day").alias("slot"), "hours")
+    rows = week_rows(
+        usable_bookings(allocations).filter(F.col("created_at").isNotNull()), "username",
+        F.col("from_date"), F.col("to_date"), period,
+        created=F.col("created_at"), hours=to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())),
     )
-    booked = rows.groupBy("acc", *WEEK_KEYS).agg(
-        *[F.sum(F.when(F.col("slot") == k, F.col("hours"))).alias(f"h{k}") for k in SLOTS]
+    first_day = F.greatest(slot_day(0), F.make_date(F.col("year"), F.col("month"), F.lit(1)))
+    known = rows.filter(F.col("created") < previous_week_end(first_day))
+    booked = known.groupBy("acc", *WEEK_KEYS).agg(
+        *[F.sum(F.when(F.col(f"in{k}"), F.col("hours"))).alias(f"h{k}") for k in SLOTS]
     )
     capacity = week_slots(roster, None, period).drop(*[f"h{k}" for k in SLOTS])
     return slots_to_utilization(capacity.join(booked, ["acc", *WEEK_KEYS], "left"))
@@ -90,7 +86,7 @@ def idle_features(roster: DataFrame, allocations: DataFrame, utilization: DataFr
 def idle_forecast(roster: DataFrame, allocations: DataFrame, utilization: DataFrame, weeks: DataFrame,
                   period: Period | None = None, train_months: int = 6) -> DataFrame:
     """Probability and prediction that each person is idle in each week, with the actual outcome."""
-    feats = idle_features(roster, allocations, utilization, weeks, period)
+    feats = reliable(idle_features(roster, allocations, utilization, weeks, period))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
     train = assembled.filter(F.col("month") <= train_months)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)

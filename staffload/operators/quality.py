@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staffload.functions.calendar import Period, is_weekday
 from staffload.functions.intervals import clipped_bounds, expand_days
 from staffload.functions.status import HOURS_TYPE
-from staffload.operators.days import leave_days, spell_bounds, spell_rows, usable_bookings, zero_hours
+from staffload.operators.days import leave_days, spell_bounds, spell_rows, zero_hours
 from staffload.operators.sql_common import TYPED_INPUTS as _T
 
 INVALID = "invalid"

@@ -38,7 +38,7 @@ SLOTS = range(5)
 UTILIZATION_COLUMNS = ["acc", *WEEK_KEYS, "hours", "working_days", "effort", "status"]
 
 
-def _tagged(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, **values: Column) -> DataFrame:
+def week_rows(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, **values: Column) -> DataFrame:
     """Expand [lo, hi] of each row to reporting weeks, with a mask of the weekdays it covers.
 
     One row per interval and reporting week instead of one per day: the
@@ -81,15 +81,15 @@ def week_slots(
     parts = []
     if roster is not None:
         parts += [
-            _tagged(spell_rows(roster), "acc", lo, hi, period, spells=F.lit(1), leave=none_int, hours=none_hours),
-            _tagged(
+            week_rows(spell_rows(roster), "acc", lo, hi, period, spells=F.lit(1), leave=none_int, hours=none_hours),
+            week_rows(
                 typed_leave_rows(roster), "acc", F.col("off_from"), F.col("off_to"), period,
                 spells=none_int, leave=F.lit(1), hours=none_hours,
             ),
         ]
     if allocations is not None:
         parts.append(
-            _tagged(
+            week_rows(
                 usable_bookings(allocations), "username", F.col("from_date"), F.col("to_date"), period,
                 spells=none_int, leave=none_int, hours=to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())),
             ).withColumn("booked", F.lit(1))

@@ -22,7 +22,7 @@ from staffload.operators import lists as L
 from staffload.operators import quality as Q
 from staffload.operators import utilization as U
 from staffload.plans import report as R
-from staffload.session import run_dir
+from staffload.session import reliable, run_dir
 from staffload.sources import sheets as S
 from staffload.sources.schemas import ALLOCATION_COLUMNS, check_columns
 from staffload.sources.tables import read_allocations, read_roster
@@ -311,7 +311,7 @@ def write_report(spark, data_dir, month=6, week_number=3, fmt="parquet"):
 
 def idle_forecast(spark, data_dir):
     return F_.idle_forecast(
-        roster(spark, data_dir), allocations(spark, data_dir), R.reliable(utilization(spark, data_dir)),
+        roster(spark, data_dir), allocations(spark, data_dir), reliable(utilization(spark, data_dir)),
         A.report_weeks(spark, REPORT_YEAR), REPORT_YEAR,
     )
 

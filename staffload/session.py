@@ -41,3 +41,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/staffload/{job}/{uuid.uuid4().hex}"
+
+
+def reliable(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds several later steps, so that a lost executor
+    or a second action does not recompute it from the inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
