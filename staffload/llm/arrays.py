@@ -121,6 +121,11 @@ def per_tile(work: Callable[[pa.RecordBatch], pa.RecordBatch | None], text: int
     return run
 
 
+def as_shingle(code: np.ndarray) -> np.ndarray:
+    """The hash that ``shingles`` gives a single word, from the word's own hash."""
+    return scramble(code) >> np.uint64(ROW_BITS) << np.uint64(ROW_BITS)
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's distinct ``size``-word shingles, and where each text's begin.
 
