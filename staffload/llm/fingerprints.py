@@ -34,8 +34,8 @@ _SALTS = np.random.default_rng(6).integers(0, 1 << 63, len(PARTS)).astype(np.uin
 
 def lexicon(texts: DataFrame) -> np.ndarray:
     """Hashes of the terms within the band, in order; document counts cover every row."""
-    total, code, docs, _ = frequent_words(texts, RAREST)
-    return np.unique(arrays.as_shingle(code[(docs <= COMMONEST * total) & (docs > 1)]))
+    found = frequent_words(texts, RAREST)
+    return np.unique(arrays.as_shingle(found.code[(found.docs <= COMMONEST * found.rows) & (found.docs > 1)]))
 
 
 def marks(texts: pa.Array, terms: np.ndarray) -> np.ndarray:

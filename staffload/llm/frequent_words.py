@@ -9,6 +9,7 @@ words per document divided by the share.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,22 +52,32 @@ def _batch(code: np.ndarray, docs: np.ndarray, words: np.ndarray) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(docs), pa.array(words)], ["word", "docs", "words"])
 
 
-def frequent_words(texts: DataFrame, share: float) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Over the one column of ``texts``: the number of rows; hashes of all words in at least
-    ``share`` of them, in order; in how many rows each stands; and how often in total."""
+class Frequent(NamedTuple):
+    """``rows`` and ``words`` count everything; ``code`` has the frequent words' hashes in
+    order, ``docs`` in how many rows each stands, and ``times`` how often in total."""
+
+    rows: int
+    words: int
+    code: np.ndarray
+    docs: np.ndarray
+    times: np.ndarray
+
+
+def frequent_words(texts: DataFrame, share: float) -> Frequent:
+    """The words in at least ``share`` of the rows of ``texts``, which has one column."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, code, docs, words = _counted(batches, None)
         often = docs >= share * n
         yield _batch(code[often], docs[often], words[often])
-        yield _batch(np.zeros(1, np.uint64), np.array([n]), np.zeros(1, np.int64))
+        yield _batch(np.zeros(1, np.uint64), np.array([n]), np.array([words.sum()]))
 
-    rows = texts.mapInArrow(candidates, COUNTS).groupBy("word").agg({"docs": "sum"}).toPandas()
+    rows = texts.mapInArrow(candidates, COUNTS).groupBy("word").agg({"docs": "sum", "words": "sum"}).toPandas()
     code = rows["word"].to_numpy(np.int64).view(np.uint64)
-    total = int(rows["sum(docs)"][code == 0].sum())
+    total, all_words = (int(rows[c][code == 0].sum()) for c in ("sum(docs)", "sum(words)"))
     known = np.sort(code[code != 0])
     if not len(known):
-        return total, known, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return Frequent(total, all_words, known, np.zeros(0, np.int64), np.zeros(0, np.int64))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(*_counted(batches, known)[1:])
@@ -76,4 +87,4 @@ def frequent_words(texts: DataFrame, share: float) -> tuple[int, np.ndarray, np.
     docs, words = rows["sum(docs)"].to_numpy(np.int64), rows["sum(words)"].to_numpy(np.int64)
     chosen = np.flatnonzero(docs >= share * total)
     chosen = chosen[np.argsort(code[chosen])]
-    return total, code[chosen], docs[chosen], words[chosen]
+    return Frequent(total, all_words, code[chosen], docs[chosen], words[chosen])
