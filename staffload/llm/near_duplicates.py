@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from staffload.llm import arrays
 from staffload.llm.components import components
+from staffload.llm.id_filter import likely_wanted
 from staffload.llm.tables import read_table, stored
 
 HALVES = 10
@@ -104,7 +105,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    texts = stored(texts.join(wanted, "doc", "left_semi"), "texts")
+    texts = stored(likely_wanted(texts, wanted).join(wanted, "doc", "left_semi"), "texts")
     both = pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(size, percent), "a long, b long")

@@ -11,7 +11,7 @@ from staffload.llm import arrays
 
 SLOTS = 1 << 21
 #: Ids remembered before a worker starts over; bounds its memory.
-POOL = 1 << 25
+POOL = 1 << 24
 #: Pieces encoded in one string, whose ids are told apart by the space that starts each piece.
 TOGETHER = 256
 
