@@ -90,11 +90,11 @@ def train(paragraphs: list[str]) -> Classifier:
             before, after = (list(r.choice(filler, r.integers(0, 30))) for _ in range(2))
             texts.append(" ".join([*before, *words, *after]))
             labels.append(family)
-    rows, x = _matrix(pa.array(paragraphs, pa.string()), features)
-    plain = [k for k, row in zip(rows, x) if not _matching(templates, row[None])[0].any()]
-    scrambled = [" ".join(r.permutation(text.split())) for _, text in flat for _ in range(COPIES // 4)]
-    texts += [paragraphs[k] for k in plain] + scrambled
-    labels += [len(TEMPLATES)] * (len(plain) + len(scrambled))
+    others = paragraphs + [" ".join(r.permutation(text.split())) for _, text in flat for _ in range(COPIES // 4)]
+    rows, x = _matrix(pa.array(others, pa.string()), features)
+    plain = rows[~_matching(templates, x).any(axis=1)]
+    texts += [others[k] for k in plain]
+    labels += [len(TEMPLATES)] * len(plain)
     rows, x = _matrix(pa.array(texts, pa.string()), features)
     y = np.eye(len(FAMILIES), dtype=np.float32)[np.array(labels)[rows]]
     fit = r.random(len(x)) < 0.8
