@@ -1,6 +1,6 @@
 """Approximate counts and quantiles with bounded error.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna sketch
+HyperLogLog sketches (exact for small counts) and the Greenwald-Khanna sketch
 behind ``percentile_approx`` are both partial aggregates, so the shuffle
 carries one sketch per group and task instead of the raw keys.
 """
@@ -14,9 +14,8 @@ from staffload.functions.calendar import WEEK_KEYS, Period
 from staffload.functions.intervals import clipped_bounds
 from staffload.operators.days import usable_bookings
 
-# Relative standard deviation of the distinct-count sketch (2^14 registers);
-# small counts are exact through linear counting.
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's registers: a relative error of about 0.8%.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -24,7 +23,7 @@ QUANTILE_ACCURACY = 10000
 def approx_total_headcount(working_days: DataFrame) -> DataFrame:
     """Estimated distinct accounts among each week's working_days rows."""
     return working_days.groupBy(*WEEK_KEYS).agg(
-        F.approx_count_distinct("acc", DISTINCT_RSD).cast("double").alias("estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("acc", SKETCH_BITS)).cast("double").alias("estimate")
     )
 
 
@@ -48,6 +47,6 @@ def approx_project_headcount(allocations: DataFrame, period: Period | None = Non
     lo, hi = clipped_bounds(F.col("from_date"), F.col("to_date"), period)
     in_period = usable_bookings(allocations).filter(lo <= hi)
     return in_period.groupBy("project").agg(
-        F.approx_count_distinct("username", DISTINCT_RSD).cast("double").alias("estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("username", SKETCH_BITS)).cast("double").alias("estimate"),
         F.count(F.lit(1)).alias("bookings"),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffload.functions.calendar import Period, ReportWeek
 from staffload.operators import analytics as A
@@ -25,6 +26,7 @@ from staffload.plans import report as R
 from staffload.session import reliable, run_dir
 from staffload.sources import sheets as S
 from staffload.sources.schemas import ALLOCATION_COLUMNS, check_columns
+from staffload.sources.sinks import read_dataset, write_dataset
 from staffload.sources.tables import read_allocations, read_roster
 
 REPORT_YEAR = Period.year(2023)
@@ -35,13 +37,11 @@ def chosen_week(month: int = 6, week_number: int = 3, year: int = 2023) -> Repor
 
 
 def roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_roster(spark, f"{data_dir}/roster.parquet", min_partitions=spark.sparkContext.defaultParallelism)
+    return read_roster(spark, f"{data_dir}/roster.parquet")
 
 
 def allocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_allocations(
-        spark, f"{data_dir}/allocations.parquet", min_partitions=spark.sparkContext.defaultParallelism
-    )
+    return read_allocations(spark, f"{data_dir}/allocations.parquet")
 
 
 def utilization(spark: SparkSession, data_dir: str, week: ReportWeek | None = None) -> DataFrame:
@@ -222,12 +222,21 @@ def unbooked_working_days(spark, data_dir):
     return X.unbooked_working_days(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
 
 
-def validate_roster(spark, data_dir):
-    return Q.validate_roster(roster(spark, data_dir))
+def quarantined(spark, found, out):
+    """Store validation findings and, as the quarantine, the invalid ones; returns all as stored."""
+    write_dataset(found, f"{out}/findings", partition_by=[], replace="all")
+    findings = read_dataset(spark, f"{out}/findings", found.schema)
+    write_dataset(findings.where("severity = 'invalid'"), f"{out}/quarantine", partition_by=[], replace="all")
+    return findings
+
+
+def validate_roster(spark, data_dir, out=None):
+    return quarantined(spark, Q.validate_roster(roster(spark, data_dir)), out or run_dir(spark, "validate_roster"))
 
 
-def validate_allocations(spark, data_dir):
-    return Q.validate_allocations(allocations(spark, data_dir), roster(spark, data_dir))
+def validate_allocations(spark, data_dir, out=None):
+    found = Q.validate_allocations(allocations(spark, data_dir), roster(spark, data_dir))
+    return quarantined(spark, found, out or run_dir(spark, "validate_allocations"))
 
 
 def unmatched_bookings(spark, data_dir):
@@ -272,12 +281,34 @@ def sheet_rows(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/sheet_rows.parquet")
 
 
-def ingest_roster_sheets(spark, data_dir):
-    return S.ingest_roster_sheets(sheet_rows(spark, data_dir)).rows
+def written_rows(spark, ingested, out):
+    """Store an ingest's typed rows, quarantine and rejected files; returns the rows as stored."""
+    S.write_ingested(ingested, out)
+    return read_dataset(spark, f"{out}/rows", ingested.rows.schema)
+
+
+def ingest_roster_sheets(spark, data_dir, out=None):
+    return written_rows(spark, S.ingest_roster_sheets(sheet_rows(spark, data_dir)), out or run_dir(spark, "roster_sheets"))
+
+
+def ingest_allocation_sheets(spark, data_dir, out=None):
+    ingested = S.ingest_allocation_sheets(sheet_rows(spark, data_dir))
+    return written_rows(spark, ingested, out or run_dir(spark, "allocation_sheets"))
+
+
+def calendar_for_period(spark, data_dir):
+    """The weekday calendar from the first to the last booked day."""
+    first, last = allocations(spark, data_dir).agg(F.min("from_date"), F.max("to_date")).first()
+    period = Period(first, last) if first and last else Period(dt.date(2023, 1, 2), dt.date(2023, 1, 1))
+    return D.work_calendar(spark, period)
 
 
-def ingest_allocation_sheets(spark, data_dir):
-    return S.ingest_allocation_sheets(sheet_rows(spark, data_dir)).rows
+# Reference SQL (DuckDB, over the raw tables).
+CALENDAR_FOR_PERIOD_SQL = """
+SELECT d AS day, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(datediff('day', date_trunc('week', date_trunc('month', d) + INTERVAL 2 DAY), date_trunc('week', d)) / 7 + 1 AS INTEGER) AS week_number
+FROM (SELECT CAST(unnest(generate_series(CAST(min(from_date) AS DATE), CAST(max(to_date) AS DATE), INTERVAL 1 DAY)) AS DATE) AS d FROM allocations)
+WHERE isodow(d) < 6"""
 
 
 def weekly_report(spark, data_dir, month=6, week_number=3):
@@ -305,7 +336,7 @@ def write_report(spark, data_dir, month=6, week_number=3, fmt="parquet"):
     week = chosen_week(month, week_number)
     out = run_dir(spark, f"write_report_{fmt}")
     report = R.build_report(roster(spark, data_dir), allocations(spark, data_dir), week, REPORT_YEAR)
-    schemas = R.write_report(report, out, fmt)
+    schemas = R.write_report(report, out, fmt, week)
     return R.written_counts(spark, out, schemas, fmt, week)
 
 

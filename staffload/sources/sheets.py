@@ -27,6 +27,8 @@ from staffload.sources.schemas import SHEET_ROW_COLUMNS, check_columns
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 HOURS_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# Ends a pattern at the very end of the text; ``$`` would accept a line break there.
+WHOLE = r"\z"
 
 
 @dataclass(frozen=True)
@@ -76,11 +78,11 @@ class Ingested:
 
 
 def _parse_date(text: Column) -> Column:
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_PATTERN[:-1] + WHOLE), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def _parse_hours(text: Column) -> Column:
-    return F.when(text.rlike(HOURS_PATTERN), text.cast("decimal(12,4)"))
+    return F.when(text.rlike(HOURS_PATTERN[:-1] + WHOLE), text.try_cast("decimal(12,4)"))
 
 
 def first_sheet_rows(sheet_rows: DataFrame, prefix: str) -> DataFrame:
@@ -184,7 +186,7 @@ def _sheet_sql(layout: SheetLayout) -> str:
             return (f"CASE WHEN regexp_full_match({c}, '{DATE_PATTERN[1:-1]}') "
                     f"THEN CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') AS DATE) END")
         if c in layout.hours:
-            return f"CASE WHEN regexp_full_match({c}, '{HOURS_PATTERN[1:-1]}') THEN CAST({c} AS DECIMAL(12,4)) END"
+            return f"CASE WHEN regexp_full_match({c}, '{HOURS_PATTERN[1:-1]}') THEN TRY_CAST({c} AS DECIMAL(12,4)) END"
         return c
 
     parsed = ", ".join(f"{typed(c)} AS t_{c}" for c in layout.headers.values())

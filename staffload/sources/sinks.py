@@ -4,9 +4,8 @@ Outputs are partitioned by year, month and week_number, and written with
 dynamic partition overwrite, so writing one week again replaces that week's
 partitions only.  CSV is written with a header, quoted fields, no trimming
 and an explicit null marker, so nulls, empty texts, line breaks, leading and
-trailing blanks and microsecond timestamps survive the round trip.  A
-re-run that yields no rows for a week leaves that week's old partition in
-place.
+trailing blanks and microsecond timestamps survive the round trip.  A week
+named in the call is replaced even by an empty result.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from staffload.functions.calendar import WEEK_KEYS
+from staffload.functions.calendar import WEEK_KEYS, ReportWeek
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -41,16 +40,25 @@ def write_dataset(
     partition_by: list[str] | None = None,
     sort_by: list[Column | str] | None = None,
     replace: str = "partitions",
+    week: ReportWeek | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``.
 
     ``replace='partitions'`` overwrites only the partitions present in
-    ``df``; ``replace='all'`` replaces the whole dataset.  ``sort_by`` orders
-    rows within each written file.
+    ``df``; ``replace='all'`` replaces the whole dataset.  With ``week``, ``df``
+    holds that week only and replaces it, also when ``df`` is empty.
+    ``sort_by`` orders rows within each written file; a large partition is
+    written by several tasks, each with its own files.
     """
     parts = partition_by if partition_by is not None else WEEK_KEYS
+    if week is not None:
+        place = zip(WEEK_KEYS, (week.year, week.month, week.week_number))
+        path, parts, replace = "/".join([path, *(f"{k}={v}" for k, v in place)]), [], "all"
+        df = df.drop(*WEEK_KEYS)
+    if parts:
+        df = df.hint("rebalance", *parts)
     if sort_by:
-        df = df.repartition(*parts).sortWithinPartitions(*sort_by) if parts else df.sortWithinPartitions(*sort_by)
+        df = df.sortWithinPartitions(*parts, *sort_by)
     writer = df.write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic" if replace == "partitions" else "static"
     )

@@ -10,22 +10,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staffload.functions.text import na_to_null
 from staffload.operators.sql_common import TYPED_INPUTS as _T
 from staffload.sources.schemas import ALLOCATION_COLUMNS, ROSTER_COLUMNS, check_columns
+from staffload.sources.sheets import ALLOCATION_LAYOUT, ROSTER_LAYOUT
 
 HOURS_PER_DAY_TYPE = "decimal(12,4)"
 
 
-def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None) -> DataFrame:
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+def _read(spark: SparkSession, path: str, fmt: str, declared: dict, headers: dict[str, str]) -> DataFrame:
+    """Read a dataset; CSV cells, which are texts, are turned into the declared types.
+
+    CSV files may carry the exports' own column headers.  A cell that is no
+    value of its column's type becomes null.
+    """
+    if fmt != "csv":
+        return spark.read.format(fmt).load(path)
+    raw = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    raw = raw.withColumnsRenamed({k: v for k, v in headers.items() if k in raw.columns})
+    types = {c: accepted[0]().simpleString() for c, accepted in declared.items() if c in raw.columns}
+    types = {c: "timestamp_ntz" if t == "date" else t for c, t in types.items()}
+    return raw.withColumns({c: na_to_null(F.col(c)).try_cast(t) for c, t in types.items() if t != "string"})
 
 
 def _text(df: DataFrame, name: str):
@@ -64,33 +70,14 @@ def typed_allocations(raw: DataFrame) -> DataFrame:
     return raw.select(*declared, *extra)
 
 
-def spread(raw: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than ``min_partitions``.
-
-    Interval rows expand into many day rows inside the scan's tasks.  A
-    large input is split by the scan into many tasks anyway; a small one
-    (a few files, each one row group) would leave most cores idle, so its
-    few rows are redistributed round-robin first.
-    """
-    if min_partitions and raw.rdd.getNumPartitions() < min_partitions:
-        return raw.repartition(min_partitions)
-    return raw
-
-
-def read_roster(spark: SparkSession, path: str, fmt: str = "parquet", min_partitions: int | None = None) -> DataFrame:
+def read_roster(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of a roster dataset (Parquet by default, or CSV with a header)."""
-    raw = _read(spark, path, fmt, None)
-    check_columns(raw, ROSTER_COLUMNS, "roster")
-    return typed_roster(spread(raw, min_partitions))
+    return typed_roster(_read(spark, path, fmt, ROSTER_COLUMNS, ROSTER_LAYOUT.headers))
 
 
-def read_allocations(
-    spark: SparkSession, path: str, fmt: str = "parquet", min_partitions: int | None = None
-) -> DataFrame:
+def read_allocations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of an allocation report dataset."""
-    raw = _read(spark, path, fmt, None)
-    check_columns(raw, ALLOCATION_COLUMNS, "allocations")
-    return typed_allocations(spread(raw, min_partitions))
+    return typed_allocations(_read(spark, path, fmt, ALLOCATION_COLUMNS, ALLOCATION_LAYOUT.headers))
 
 
 # Reference SQL (DuckDB, over the raw tables).

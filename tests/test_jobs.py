@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -22,7 +23,41 @@ def test_weekly_report_writes_and_replaces_one_week(spark):
     weeks = {(r.month, r.week_number) for r in allocated.select("month", "week_number").distinct().collect()}
     assert weeks == {(6, 3), (6, 4)}
     assert sorted(map(tuple, again.collect())) == june
-    assert spark.read.parquet(f"{out}/quarantine/roster").filter(F.col("severity") == "invalid").count() >= 0
+    stored = spark.read.parquet(f"{out}/quarantine/roster").filter(F.col("severity") == "invalid").count()
+    assert stored == runs.validate_roster(spark, d).filter(F.col("severity") == "invalid").count() > 0
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_a_list_that_became_empty_replaces_the_old_one(spark, fmt):
+    d, out = data_dir("sf0.001"), run_dir(spark, "test_empty_list")
+    weeks = ReportWeek(2023, 6, 3), ReportWeek(2023, 6, 4)
+    for week in weeks:
+        report = R.build_report(runs.roster(spark, d), runs.allocations(spark, d), week)
+        schemas = R.write_report(report, out, fmt, week)
+    before = R.read_report(spark, out, schemas, fmt, weeks[1]).idle.count()
+    report = R.build_report(runs.roster(spark, d), runs.allocations(spark, d), weeks[0])
+    report.idle = report.idle.limit(0)
+    R.write_report(report, out, fmt, weeks[0])
+    assert R.read_report(spark, out, schemas, fmt, weeks[0]).idle.count() == 0
+    assert R.read_report(spark, out, schemas, fmt, weeks[1]).idle.count() == before > 0
+
+
+def test_ingest_stores_rows_quarantine_and_rejected_files(spark):
+    d, out = data_dir("sf0.01"), run_dir(spark, "test_ingest")
+    rows = runs.ingest_allocation_sheets(spark, d, out)
+    assert spark.read.parquet(f"{out}/rows").count() == rows.count() > 0
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.count() > 0 and bad.join(rows, ["file_name", "row_number"]).count() == 0
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert rejected.count() > 0 and {h for r in rejected.collect() for h in r["missing_headers"]} == {"Hours / Day"}
+
+
+def test_sketches_stay_within_five_percent(spark):
+    d = data_dir("sf0.1")
+    named = runs.allocation_days(spark, d).select(F.col("booking_row_id").alias("row_id")).distinct().join(runs.allocations(spark, d), "row_id")
+    exact = named.groupBy("project").agg(F.countDistinct("username").alias("n"))
+    off = runs.approx_project_headcount(spark, d).join(exact, "project").where(F.abs(F.col("estimate") - F.col("n")) > 0.05 * F.col("n"))
+    assert off.count() == 0
 
 
 def test_refresh_is_idempotent(spark):

@@ -9,7 +9,7 @@ from conftest import data_dir
 from fixtures import RAW_ALLOCATIONS, RAW_ROSTER
 from staffload.sources.schemas import SchemaError
 from staffload.sources.sinks import read_dataset, write_dataset
-from staffload.sources.tables import typed_allocations, typed_roster
+from staffload.sources.tables import read_allocations, read_roster, typed_allocations, typed_roster
 
 
 def scratch():
@@ -66,3 +66,15 @@ def test_rewrite_replaces_only_that_week(spark):
     write_dataset(spark.createDataFrame([("c", 2023, 6, 3)], schema), path)
     back = read_dataset(spark, path, spark.createDataFrame([], schema).schema)
     assert sorted(r.acc for r in back.collect()) == ["b", "c"]
+
+
+def test_csv_inputs_equal_parquet_inputs(spark):
+    d = data_dir("sf0.001")
+    headers = {"username": "Username", "from_date": "From Date", "hours_per_day": "Hours / Day"}
+    for name, read, renamed in (("roster", read_roster, {"acc": "Acc"}), ("allocations", read_allocations, headers)):
+        raw = spark.read.parquet(f"{d}/{name}.parquet")
+        path = f"{scratch()}/{name}"
+        raw.withColumnsRenamed(renamed).write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        back = read(spark, path, fmt="csv").drop("note")
+        assert back.exceptAll(read(spark, f"{d}/{name}.parquet").drop("note")).count() == 0
+        assert back.count() == raw.count()
