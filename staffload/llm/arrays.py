@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; bounds the working arrays whatever the batch holds.
-TILE = 1 << 22
+TILE = 1 << 20
 #: Texts handled at once: below 2 ** ROW_BITS, so a text's number fits beside a hash in 64 bits.
 ROW_BITS = 14
 FACTOR = np.uint64(0x9E3779B97F4A7C15 | 5)

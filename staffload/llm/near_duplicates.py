@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffload.llm import arrays
@@ -63,19 +63,14 @@ def _describe(size: int):
     return arrays.per_tile(work)
 
 
-def _alike(similarity: float):
-    """Whether the share of equal min-hashes leaves room for ``similarity``."""
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the share of equal min-hashes, two to a half-key, leaves room for ``similarity``."""
 
-    @F.pandas_udf("boolean")
-    def check(a, b):
-        if not len(a):
-            return a.astype(bool)
-        left, right = (np.stack(x.to_numpy()).astype(np.int64).view(np.uint32) for x in (a, b))
-        import pandas as pd
+    def equal(difference: Column) -> Column:
+        return (difference.bitwiseAND(F.lit(0xFFFFFFFF)) == 0).cast("int") + (F.shiftrightunsigned(difference, 32) == 0).cast("int")
 
-        return pd.Series((left == right).mean(axis=1) >= similarity - SLACK)
-
-    return check
+    same = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda total, x: total + equal(x))
+    return same >= 4 * HALVES * (similarity - SLACK)
 
 
 def _confirmed(size: int, percent: int):
@@ -151,7 +146,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for end in ("a", "b"):
             pairs = pairs.join(marks.select(F.col("doc").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("halves").alias(f"m_{end}")), end)
         close = F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        return pairs.where(close).where(_alike(percent / 100)("m_a", "m_b")).select("a", "b")
+        return pairs.where(close).where(_alike("m_a", "m_b", percent / 100)).select("a", "b")
 
     links = stored(_confirm(candidates("least", None), texts, size, percent), "confirmed")
     found = stored(components(links), "components")

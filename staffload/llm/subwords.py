@@ -9,9 +9,9 @@ import pyarrow as pa
 
 from staffload.llm import arrays
 
-SLOTS = 1 << 21
+SLOT_BITS = 20
 #: Ids remembered before a worker starts over; bounds its memory.
-POOL = 1 << 24
+POOL = 1 << 22
 #: Pieces encoded in one string, whose ids are told apart by the space that starts each piece.
 TOGETHER = 256
 
@@ -45,9 +45,9 @@ class Subwords:
         self.reset()
 
     def reset(self) -> None:
-        self.key = np.zeros(SLOTS, np.uint64)
-        self.begin = np.zeros(SLOTS, np.int64)
-        self.length = np.zeros(SLOTS, np.int32)
+        self.key = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.begin = np.zeros(1 << SLOT_BITS, np.int64)
+        self.length = np.zeros(1 << SLOT_BITS, np.int32)
         self.pool = np.zeros(1 << 16, np.int32)
         self.used = 0
 
@@ -75,7 +75,7 @@ class Subwords:
         if self.used > POOL:
             self.reset()
         code = arrays.hashed(raw, start, end) | np.uint64(1)
-        slot = (code >> np.uint64(64 - 21)).astype(np.int64)
+        slot = (code >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         begin, length = self.begin[slot], self.length[slot]
         missing = np.flatnonzero(self.key[slot] != code)
         if len(missing):
@@ -89,7 +89,7 @@ class Subwords:
             self.pool[self.used : upto] = ids
             self.used = upto
             begin[missing], length[missing] = starts[which], sizes[which]
-            slot = (new >> np.uint64(64 - 21)).astype(np.int64)
+            slot = (new >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
             self.key[slot], self.begin[slot], self.length[slot] = new, starts, sizes
         return begin, length
 

@@ -26,7 +26,8 @@ from staffload.llm import arrays, idcoder, subwords
 from staffload.llm.tables import partitions, read_table, shared_folder
 
 #: A row is closed once it has so many ids; a longer document still stays in one row.
-ROW_IDS = 1 << 22
+ROW_IDS = 1 << 21
+BATCH_ROWS = 500
 FILE_SCHEMA = "part int, row int, docs array<long>, sizes array<long>, n_ids long, blocks array<binary>"
 DIGEST_SCHEMA = "part int, row int, doc long, ahead long, n_tokens long, ids_crc32 long"
 
@@ -50,7 +51,7 @@ def _write_rows(tokenizer: str, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, schema)], schema=schema)
 
         for batch in batches:
-            for lo, hi in arrays.tiles(batch.column(1)):
+            for lo, hi in arrays.tiles(batch.column(1), 1 << 20):
                 made, at = encoder.encode(batch.column(1).slice(lo, hi - lo))
                 ids.append(np.insert(made, at[1:], end_id).astype(np.uint16))
                 sizes.append(np.diff(at) + 1)
@@ -73,7 +74,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange(partitions(docs.sparkSession), "doc").sortWithinPartitions("doc", "text")
-    ordered.mapInArrow(_write_rows(tokenizer, end_id), FILE_SCHEMA).write.parquet(folder)
+    made = ordered.mapInArrow(_write_rows(tokenizer, end_id), FILE_SCHEMA)
+    # Whole texts make heavy batches: send fewer rows at a time to Python while this runs.
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(name)
+    conf.set(name, BATCH_ROWS)
+    try:
+        made.write.parquet(folder)
+    finally:
+        conf.set(name, before)
 
 
 def _ids_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
