@@ -2,9 +2,10 @@
 
 Three predictions are kept for the next id: what followed the two ids before it
 (order 2), what followed the one before it (order 1), and what is common in the block
-(order 0). One symbol says which of them is right or else how large the id is; the
-rest of such an id follows as plain bits. The symbol's probabilities adapt, and they
-depend on how often the predictions have been right lately, which mixes the three.
+(order 0). One symbol says which of them is right or else how large the id is. The
+symbol's probabilities adapt, and they depend on how often the predictions have been
+right lately, which mixes the three. An id that no prediction gave also has its place
+among ids of its size, which stands in plain bits after the block's coded symbols.
 
 Each block starts from the same fresh state and carries a checksum, so blocks can be
 read alone. All blocks of a call advance together, one id at a time, which turns the
@@ -17,42 +18,67 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
+#: Ids in a block. Short blocks let more of them advance together.
+BLOCK = 1024
 TOTAL_BITS = 12
 TOTAL = 1 << TOTAL_BITS
 RATE = 4
-TABLE_BITS = 11
-#: An id that no prediction gives is coded as its class and its distance from the class's first id.
-FIRST = np.array([0, 64, 128, 256, 384, 512, 768, 1024, 2048, 4096, 8192, 16384, 32768])
-BITS = np.array([6, 6, 7, 7, 7, 8, 8, 10, 11, 12, 13, 14, 15])
+TABLE_BITS = 10
 ORDERS = 3
+SYMBOLS = 16
+CONTEXTS = 32
+#: First id and plain bits of each symbol; the symbols of the predictions have neither.
+FIRST = np.array([0] * ORDERS + [0, 64, 128, 256, 384, 512, 768, 1024, 2048, 4096, 8192, 16384, 32768])
+BITS = np.array([0] * ORDERS + [6, 6, 7, 7, 7, 8, 8, 10, 11, 12, 13, 14, 15])
+#: The symbol of each id that no prediction gives.
+SIZE = np.repeat(np.arange(ORDERS, SYMBOLS), np.diff(np.append(FIRST[ORDERS:], 1 << 16)))
 #: Id that stands for "no prediction yet"; ids are below it.
 NONE = 65535
 
 
-def _targets(symbols: int) -> np.ndarray:
+def _targets() -> np.ndarray:
     """For each symbol the cumulative frequencies that adaptation moves towards."""
-    edge = np.arange(symbols + 1)
-    return np.stack([np.where(edge > s, TOTAL - symbols + edge, edge) for s in range(symbols)]).astype(np.int16)
+    edge = np.arange(SYMBOLS + 1)
+    return np.stack([np.where(edge > s, TOTAL - SYMBOLS + edge, edge) for s in range(SYMBOLS)]).astype(np.int16)
 
 
-class _Choice:
-    """Adaptive frequencies of one of 16 symbols, per block and context."""
+TARGETS = _targets()
 
-    TARGETS = _targets(16)
-    FRESH = (np.arange(17) * (TOTAL // 16)).astype(np.int16)
 
-    def __init__(self, lanes: int, contexts: int):
-        self.contexts = contexts
-        self.edges = np.tile(self.FRESH, (lanes * contexts, 1))
+class _Model:
+    """Predictions and symbol frequencies of all blocks; the same for coding and decoding."""
 
-    def at(self, lane: np.ndarray, context) -> np.ndarray:
-        self.row = lane * self.contexts + context
-        self.now = self.edges[self.row]
-        return self.now
+    def __init__(self, lanes: int):
+        self.lane = np.arange(lanes)
+        self.edges = np.tile((np.arange(SYMBOLS + 1) * (TOTAL // SYMBOLS)).astype(np.int16), (lanes * CONTEXTS, 1))
+        # Each entry is a predicted id, times four, plus how far it is trusted (0 to 3).
+        self.table = np.full((lanes << TABLE_BITS) * 2 + lanes, NONE * 4, np.int32)
+        self.slots = np.stack([self.lane, self.lane, self.lane + (lanes << TABLE_BITS) * 2])
+        self.base = self.lane << TABLE_BITS
+        self.last, self.before = np.zeros(lanes, np.uint32), np.zeros(lanes, np.uint32)
 
-    def learn(self, symbol: np.ndarray) -> None:
-        self.edges[self.row] = self.now + ((self.TARGETS[symbol] - self.now) >> RATE)
+    def predict(self) -> None:
+        mask = (1 << TABLE_BITS) - 1
+        one = self.last * 40503
+        self.slots[0] = self.base + (((one + self.before * 60493) >> 5) & mask)
+        self.slots[1] = self.base + ((one >> 4) & mask) + (len(self.lane) << TABLE_BITS)
+        self.entry = self.table.take(self.slots)
+        self.guess, self.trust = self.entry >> 2, self.entry & 3
+        self.row = self.lane * CONTEXTS + (self.trust[0] * 8 + self.trust[1] * 2 + (self.trust[2] >> 1))
+        self.now = self.edges.take(self.row, axis=0)
+
+    def span(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the symbol's share of the frequencies begins, and how large it is."""
+        at = self.lane * (SYMBOLS + 1) + symbol
+        below = self.now.take(at).astype(np.int64)
+        return below, self.now.take(at + 1) - below
+
+    def update(self, ids: np.ndarray, symbol: np.ndarray) -> None:
+        self.edges[self.row] = self.now + ((TARGETS.take(symbol, axis=0) - self.now) >> RATE)
+        wrong = np.where(self.trust > 0, self.entry - 1, ids * 4)
+        for slots, entry in zip(self.slots, np.where(self.guess == ids, self.entry + (self.trust < 3), wrong)):
+            self.table[slots] = entry
+        self.before, self.last = self.last, ids.astype(np.uint32)
 
 
 class _Writer:
@@ -64,25 +90,21 @@ class _Writer:
         self.digits = np.zeros((steps + 4, lanes), np.int32)
         self.n = np.zeros(lanes, np.int64)
 
-    def put(self, lane: np.ndarray, below: np.ndarray, size, bits=TOTAL_BITS) -> None:
-        unit = self.range[lane] >> bits
-        low = self.low[lane] + unit * below
-        width = unit * size
-        full = np.flatnonzero(width < 1 << 16)
-        if len(full):
-            out, n = lane[full], self.n[lane[full]]
-            if n.max() + 3 >= len(self.digits):
-                self.digits = np.concatenate((self.digits, np.zeros_like(self.digits)))
-            self.digits[n, out] = low[full] >> 16
-            self.n[out] = n + 1
-            low[full] = (low[full] & 0xFFFF) << 16
-            width[full] <<= 16
-        self.low[lane], self.range[lane] = low, width
+    def put(self, below: np.ndarray, size: np.ndarray) -> None:
+        unit = self.range >> TOTAL_BITS
+        self.low += unit * below
+        self.range = unit * size
+        full = np.flatnonzero(self.range < 1 << 16)
+        low, n = self.low[full], self.n[full]
+        self.digits[n, full] = low >> 16
+        self.n[full] = n + 1
+        self.low[full] = (low & 0xFFFF) << 16
+        self.range[full] <<= 16
 
     def finish(self) -> list[bytes]:
         lanes = np.arange(len(self.low))
-        for shift in (16, 0):
-            self.digits[self.n, lanes] = self.low >> 16 if shift else self.low & 0xFFFF
+        for digit in (self.low >> 16, self.low & 0xFFFF):
+            self.digits[self.n, lanes] = digit
             self.n += 1
         digits = self.digits[: self.n.max()]
         carry = np.zeros(len(lanes), np.int32)
@@ -96,116 +118,95 @@ class _Writer:
 
 class _Reader:
     def __init__(self, blocks: list[bytes]):
-        lengths = np.array([len(x) // 2 for x in blocks])
-        self.digits = np.zeros((len(blocks), int(lengths.max()) + 4), np.int64)
-        for k, x in enumerate(blocks):
-            self.digits[k, : lengths[k]] = np.frombuffer(x, "<u2")
-        self.code = (self.digits[:, 0] << 16) | self.digits[:, 1]
+        self.digits, self.start = _side_by_side(blocks)
+        self.code = (self.digits[self.start] << 16) | self.digits[self.start + 1]
         self.range = np.full(len(blocks), 1 << 32, np.int64)
-        self.n = np.full(len(blocks), 2)
-
-    def value(self, lane: np.ndarray, bits) -> np.ndarray:
-        self.unit = self.range[lane] >> bits
-        self.was = self.code[lane]
-        return np.minimum(self.was // self.unit, (1 << bits) - 1)
-
-    def take(self, lane: np.ndarray, below: np.ndarray, size) -> None:
-        code, width = self.was - self.unit * below, self.unit * size
-        full = np.flatnonzero(width < 1 << 16)
-        if len(full):
-            out = lane[full]
-            code[full] = (code[full] << 16) | self.digits[out, self.n[out]]
-            self.n[out] += 1
-            width[full] <<= 16
-        self.code[lane], self.range[lane] = code, width
-
-
-class _Model:
-    """The predictions of all blocks; the same for coding and decoding."""
-
-    CLASS = np.repeat(np.arange(len(FIRST)), np.diff(np.append(FIRST, 1 << 16))) + ORDERS
-
-    def __init__(self, lanes: int):
-        self.all = np.arange(lanes)
-        self.symbol = _Choice(lanes, 32)
-        self.base = self.all << TABLE_BITS
-        self.next = [np.full(lanes << TABLE_BITS, NONE, np.uint16) for _ in range(2)] + [np.full(lanes, NONE, np.uint16)]
-        self.sure = [np.zeros(lanes << TABLE_BITS, np.uint8) for _ in range(2)] + [np.zeros(lanes, np.uint8)]
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-
-    def predict(self) -> None:
-        mask = (1 << TABLE_BITS) - 1
-        one = self.last * 40503
-        two = self.base + (((one + self.before * 60493) >> 5) & mask)
-        self.slots = (two, self.base + ((one >> 4) & mask), self.all)
-        self.guess = [table[slot] for table, slot in zip(self.next, self.slots)]
-        self.trust = [table[slot] for table, slot in zip(self.sure, self.slots)]
-        self.context = self.trust[0] * 8 + self.trust[1] * 2 + (self.trust[2] > 1)
-
-    def update(self, ids: np.ndarray) -> None:
-        for k, slot in enumerate(self.slots):
-            right, trust = self.guess[k] == ids, self.trust[k]
-            self.sure[k][slot] = np.where(right, np.minimum(trust + 1, 3), trust - (trust > 0))
-            self.next[k][slot] = np.where(trust > 0, self.guess[k], ids)
-        self.before, self.last = self.last, ids
-
-
-def _span(edges: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    row = np.arange(len(symbol))
-    below = edges[row, symbol].astype(np.int64)
-    return below, edges[row, symbol + 1] - below
-
-
-def _grid(ids: np.ndarray) -> np.ndarray:
-    """Ids by step and block; the last block is filled up with zeros."""
-    steps = min(BLOCK, len(ids))
-    grid = np.zeros(-(-len(ids) // steps) * steps, np.int64)
-    grid[: len(ids)] = ids
-    return np.ascontiguousarray(grid.reshape(-1, steps).T)
+        self.next = self.start + 2
+
+    def value(self) -> np.ndarray:
+        self.unit = self.range >> TOTAL_BITS
+        return np.minimum(self.code // self.unit, TOTAL - 1)
+
+    def take(self, below: np.ndarray, size: np.ndarray) -> None:
+        self.code -= self.unit * below
+        self.range = self.unit * size
+        full = np.flatnonzero(self.range < 1 << 16)
+        at = self.next[full]
+        self.code[full] = (self.code[full] << 16) | self.digits[at]
+        self.next[full] = at + 1
+        self.range[full] <<= 16
+
+
+def _side_by_side(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The 16-bit digits of all parts, with room after each one, and where each part starts."""
+    size = np.array([len(x) // 2 + 4 for x in parts])
+    return np.frombuffer(b"".join(x + bytes(8) for x in parts), "<u2").astype(np.int64), np.cumsum(size) - size
+
+
+def _plain_bits(ids: np.ndarray, symbols: np.ndarray) -> list[bytes]:
+    """For each block (a row), the places of ids within their size, as bits from high to low."""
+    bits = BITS[symbols]
+    upto = np.cumsum(bits, axis=1)
+    words = (upto[:, -1] >> 4) + 2
+    first = np.cumsum(words) - words
+    at = upto - bits
+    shifted = (ids - FIRST[symbols]) * (bits > 0) << (32 - (at & 15) - bits)
+    word = ((at >> 4) + first[:, None]).ravel()
+    total = int(words.sum())
+    # No two values share a bit, so sums only put them side by side.
+    digits = np.bincount(word, (shifted >> 16).ravel(), total) + np.bincount(word + 1, (shifted & 0xFFFF).ravel(), total)
+    data = digits.astype("<u2").tobytes()
+    return [data[2 * a : 2 * b] for a, b in zip(first.tolist(), (first + (upto[:, -1] + 15 >> 4)).tolist())]
 
 
 def encode(ids: np.ndarray) -> list[bytes]:
-    """Code ids (below 65,535) in blocks of ``BLOCK``; each block ends with its crc32."""
+    """Code ids (below 65,535) in blocks of ``BLOCK``.
+
+    A block has the number of its coded digits, those digits, plain bits, and a crc32 of it all.
+    """
     if not len(ids):
         return []
-    grid = _grid(ids)
-    model, out = _Model(grid.shape[1]), _Writer(grid.shape[1], grid.shape[0] + grid.shape[0] // 8)
-
-    for now in grid:
+    steps = min(BLOCK, len(ids))
+    lanes = -(-len(ids) // steps)
+    blocks = np.zeros((lanes, steps), np.int32)  # the last block is filled up with zeros
+    blocks.reshape(-1)[: len(ids)] = ids
+    grid = np.ascontiguousarray(blocks.T)
+    symbols = SIZE[grid].astype(np.uint8)
+    model, out = _Model(lanes), _Writer(lanes, steps)
+    for now, symbol in zip(grid, symbols):
         model.predict()
-        symbol = model.CLASS[now]
         for k in reversed(range(ORDERS)):
-            symbol[model.guess[k] == now] = k
-        out.put(model.all, *_span(model.symbol.at(model.all, model.context), symbol))
-        model.symbol.learn(symbol)
-        lane = np.flatnonzero(symbol >= ORDERS)
-        kind = symbol[lane] - ORDERS
-        out.put(lane, now[lane] - FIRST[kind], 1, BITS[kind])
-        model.update(now)
-    return [block + zlib.crc32(block).to_bytes(4, "little") for block in out.finish()]
+            np.copyto(symbol, k, where=model.guess[k] == now)
+        out.put(*model.span(symbol))
+        model.update(now, symbol)
+    made = []
+    for coded, plain in zip(out.finish(), _plain_bits(blocks, symbols.T)):
+        block = (len(coded) // 2).to_bytes(2, "little") + coded + plain
+        made.append(block + zlib.crc32(block).to_bytes(4, "little"))
+    return made
 
 
 def decode(blocks: list[bytes], count: int) -> np.ndarray:
     """The ``count`` ids of ``encode``'s blocks. A damaged block raises ``ValueError``."""
     if not count:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int32)
     for k, block in enumerate(blocks):
         if zlib.crc32(block[:-4]) != int.from_bytes(block[-4:], "little"):
             raise ValueError(f"block {k} is damaged: its checksum differs")
-    source, model = _Reader([block[:-4] for block in blocks]), _Model(len(blocks))
+    ends = [2 + 2 * int.from_bytes(block[:2], "little") for block in blocks]
+    source, model = _Reader([block[2:end] for block, end in zip(blocks, ends)]), _Model(len(blocks))
+    plain, start = _side_by_side([block[end:-4] for block, end in zip(blocks, ends)])
+    pairs = (plain[:-1] << 16) | plain[1:]
+    at = start << 4
 
-    grid = np.zeros((min(BLOCK, count), len(blocks)), np.int64)
+    grid = np.zeros((min(BLOCK, count), len(blocks)), np.int32)
     for now in grid:
         model.predict()
-        edges = model.symbol.at(model.all, model.context)
-        symbol = (edges[:, 1:16] <= source.value(model.all, TOTAL_BITS)[:, None]).sum(axis=1)
-        source.take(model.all, *_span(edges, symbol))
-        model.symbol.learn(symbol)
-        now[:] = np.choose(np.minimum(symbol, ORDERS - 1), model.guess)
-        lane = np.flatnonzero(symbol >= ORDERS)
-        kind = symbol[lane] - ORDERS
-        rest = source.value(lane, BITS[kind])
-        source.take(lane, rest, 1)
-        now[lane] = FIRST[kind] + rest
-        model.update(now)
+        symbol = np.add.reduce(model.now[:, 1:SYMBOLS] <= source.value().astype(np.int16)[:, None], axis=1, dtype=np.uint8)
+        source.take(*model.span(symbol))
+        bits = BITS.take(symbol)
+        place = (pairs.take(at >> 4) >> (32 - (at & 15) - bits)) & ((1 << bits) - 1)
+        at += bits
+        now[:] = np.choose(np.minimum(symbol, ORDERS), (*model.guess, FIRST.take(symbol) + place))
+        model.update(now, symbol)
     return grid.T.reshape(-1)[:count]

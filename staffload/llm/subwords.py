@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -100,8 +101,8 @@ class Subwords:
         joined = [b"".join(worded[k : k + TOGETHER]).decode() for k in range(0, len(worded), TOGETHER)]
         alone = [pieces[k].decode() for k in np.flatnonzero(~plain)]
         made = [x.ids for x in self.tokenizer.encode_batch_fast(joined + alone, add_special_tokens=False)]
-        flat = np.fromiter((i for ids in made[: len(joined)] for i in ids), np.int32)
-        rest = np.fromiter((i for ids in made[len(joined) :] for i in ids), np.int32)
+        flat = np.fromiter(chain.from_iterable(made[: len(joined)]), np.int32)
+        rest = np.fromiter(chain.from_iterable(made[len(joined) :]), np.int32)
         starts, sizes = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
         starts[plain] = np.flatnonzero(self.spaced[flat])
         sizes[plain] = np.diff(np.append(starts[plain], len(flat)))
