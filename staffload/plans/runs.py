@@ -20,6 +20,7 @@ from staffload.operators import forecast as F_
 from staffload.operators import daylevel as X
 from staffload.operators import headcounts as H
 from staffload.operators import lists as L
+from staffload.operators import planning as N
 from staffload.operators import quality as Q
 from staffload.operators import utilization as U
 from staffload.plans import report as R
@@ -349,3 +350,23 @@ def idle_forecast(spark, data_dir):
 
 def bench_weeks(spark, data_dir):
     return X.bench_weeks(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def project_assignments(spark, data_dir):
+    return N.project_assignments(allocations(spark, data_dir), REPORT_YEAR)
+
+
+def availability_windows(spark, data_dir):
+    return N.availability_windows(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def restated_weeks(spark, data_dir):
+    return N.restated_weeks(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def project_conflicts(spark, data_dir):
+    return N.project_conflicts(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def account_suggestions(spark, data_dir):
+    return N.account_suggestions(allocations(spark, data_dir), roster(spark, data_dir), REPORT_YEAR)
