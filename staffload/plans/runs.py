@@ -41,12 +41,13 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_roster(spark, f"{data_dir}/roster.parquet")
 
 
-def allocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_allocations(spark, f"{data_dir}/allocations.parquet")
+def allocations(spark: SparkSession, data_dir: str, week: ReportWeek | None = None) -> DataFrame:
+    """All bookings, or those that touch one reporting week."""
+    return read_allocations(spark, f"{data_dir}/allocations.parquet", during=week and week.days())
 
 
 def utilization(spark: SparkSession, data_dir: str, week: ReportWeek | None = None) -> DataFrame:
-    return U.weekly_utilization(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR, week)
+    return U.weekly_utilization(roster(spark, data_dir), allocations(spark, data_dir, week), REPORT_YEAR, week)
 
 
 def read_roster_table(spark, data_dir):
@@ -137,13 +138,13 @@ def weekly_summary_for_week(spark, data_dir, month=6, week_number=3):
 def allocated_list(spark, data_dir, month=6, week_number=3):
     week = chosen_week(month, week_number)
     return L.allocated_list(
-        allocations(spark, data_dir), roster(spark, data_dir), utilization(spark, data_dir, week), week, REPORT_YEAR
+        allocations(spark, data_dir, week), roster(spark, data_dir), utilization(spark, data_dir, week), week, REPORT_YEAR
     )
 
 
 def not_full_list(spark, data_dir, month=6, week_number=3):
     week = chosen_week(month, week_number)
-    return L.not_full_list(allocations(spark, data_dir), utilization(spark, data_dir, week), week, REPORT_YEAR)
+    return L.not_full_list(allocations(spark, data_dir, week), utilization(spark, data_dir, week), week, REPORT_YEAR)
 
 
 def idle_list(spark, data_dir, month=6, week_number=3):
@@ -336,7 +337,7 @@ def report_backfill(spark, data_dir):
 def write_report(spark, data_dir, month=6, week_number=3, fmt="parquet"):
     week = chosen_week(month, week_number)
     out = run_dir(spark, f"write_report_{fmt}")
-    report = R.build_report(roster(spark, data_dir), allocations(spark, data_dir), week, REPORT_YEAR)
+    report = R.build_report(roster(spark, data_dir), allocations(spark, data_dir, week), week, REPORT_YEAR)
     schemas = R.write_report(report, out, fmt, week)
     return R.written_counts(spark, out, schemas, fmt, week)
 

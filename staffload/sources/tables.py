@@ -8,9 +8,12 @@ before any work is planned.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffload.functions.calendar import Period
 from staffload.functions.text import na_to_null
 from staffload.operators.sql_common import TYPED_INPUTS as _T
 from staffload.sources.schemas import ALLOCATION_COLUMNS, ROSTER_COLUMNS, check_columns
@@ -75,9 +78,18 @@ def read_roster(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return typed_roster(_read(spark, path, fmt, ROSTER_COLUMNS, ROSTER_LAYOUT.headers))
 
 
-def read_allocations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan of an allocation report dataset."""
-    return typed_allocations(_read(spark, path, fmt, ALLOCATION_COLUMNS, ALLOCATION_LAYOUT.headers))
+def read_allocations(spark: SparkSession, path: str, fmt: str = "parquet", during: Period | None = None) -> DataFrame:
+    """Typed scan of an allocation report dataset.
+
+    With ``during`` only bookings that touch the period are read. The stored bounds are compared
+    before they become dates, so files and row groups outside the period can be skipped.
+    """
+    raw = _read(spark, path, fmt, ALLOCATION_COLUMNS, ALLOCATION_LAYOUT.headers)
+    if during is not None:
+        check_columns(raw, ALLOCATION_COLUMNS, "allocations")
+        first, after = (F.lit(str(day)).cast("timestamp_ntz") for day in (during.start, during.end + dt.timedelta(days=1)))
+        raw = raw.where((F.col("from_date") < after) & (F.col("to_date") >= first))
+    return typed_allocations(raw)
 
 
 # Reference SQL (DuckDB, over the raw tables).

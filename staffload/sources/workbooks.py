@@ -7,22 +7,27 @@ then go through the same header matching and typing as exported sheet rows.
 A workbook is one unsplittable file, so files, not rows, are the unit of
 parallelism.
 
-Only cell values are read: shared strings, inline strings and plain values
-(numbers as written).  Styles, formulas and other sheets are ignored.
+Only cell values are read: shared strings, inline strings, numbers and dates.
+A date is stored as a number of days with a date format; it becomes text such
+as ``2023-06-12 00:00:00``.  Other formats, formulas and other sheets are ignored.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 import re
 import zipfile
+from decimal import Decimal
 from io import BytesIO
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffload.session import reliable
 from staffload.sources import sheets as S
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -43,6 +48,43 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{MAIN_NS}t"))
 
 
+# Built-in number formats that show a date: 14 to 17 and 22.
+DATE_FORMATS = {14, 15, 16, 17, 22}
+# Rows handed to Spark at once, however long a sheet is.
+CHUNK_ROWS = 10_000
+
+
+def date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles whose format shows a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    dates = set(DATE_FORMATS)
+    for fmt in styles.iter(f"{MAIN_NS}numFmt"):
+        code = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
+        if "y" in code or "d" in code:
+            dates.add(int(fmt.get("numFmtId")))
+    cells = styles.find(f"{MAIN_NS}cellXfs")
+    return {k for k, xf in enumerate(cells if cells is not None else []) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def first_day(zf: zipfile.ZipFile) -> dt.datetime:
+    """The day that the workbook counts from; days of the 1900 system are right from 1900-03-01 on."""
+    about = ET.fromstring(zf.read("xl/workbook.xml")).find(f"{MAIN_NS}workbookPr")
+    since_1904 = about is not None and about.get("date1904") in ("1", "true")
+    return dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
+
+
+def number_text(value: str, start: dt.datetime | None) -> str:
+    """A stored number as plain decimal text, or as a date when it counts days from ``start``."""
+    try:
+        if start is not None:
+            return str(start + dt.timedelta(seconds=round(float(value) * 86400)))
+        return format(Decimal(value), "f") if "e" in value.lower() else value
+    except (ArithmeticError, ValueError):
+        return value
+
+
 def first_sheet(zf: zipfile.ZipFile) -> tuple[str, str]:
     """Name and archive path of the workbook's first sheet."""
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
@@ -61,6 +103,7 @@ def sheet_rows_of(content: bytes):
         if "xl/sharedStrings.xml" in zf.namelist():
             shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{MAIN_NS}si")]
         name, path = first_sheet(zf)
+        dates, start = date_styles(zf), first_day(zf)
         with zf.open(path) as fh:
             for _, row in ET.iterparse(fh):
                 if row.tag != f"{MAIN_NS}row":
@@ -73,8 +116,12 @@ def sheet_rows_of(content: bytes):
                     else:
                         v = c.find(f"{MAIN_NS}v")
                         value = None if v is None else v.text
-                        if kind == "s" and value is not None:
+                        if value is not None and kind == "s":
                             value = shared[int(value)]
+                        elif value is not None and kind == "d":
+                            value = value.replace("T", " ")[:19]
+                        elif value is not None and kind in (None, "n"):
+                            value = number_text(value, start if int(c.get("s", 0)) in dates else None)
                     pos = _column_index(c.get("r")) if c.get("r") else len(cells)
                     cells.extend([None] * (pos + 1 - len(cells)))
                     cells[pos] = value
@@ -87,12 +134,11 @@ def sheet_rows_of(content: bytes):
 def _decode(root: str):
     def run(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 rel = path.split(root, 1)[1].lstrip("/") if root in path else path
-                for name, number, cells in sheet_rows_of(content):
-                    out.append((rel, 0, name, number, cells))
-            yield pd.DataFrame(out, columns=["file_name", "sheet_index", "sheet_name", "row_number", "cells"])
+                rows = ((rel, 0, name, number, cells) for name, number, cells in sheet_rows_of(content))
+                while chunk := list(islice(rows, CHUNK_ROWS)):
+                    yield pd.DataFrame(chunk, columns=["file_name", "sheet_index", "sheet_name", "row_number", "cells"])
     return run
 
 
@@ -126,7 +172,7 @@ def ingest_workbooks(spark: SparkSession, folder: str, out_dir: str | None = Non
     with ``allocations/`` the allocation layout.  With ``out_dir`` the typed
     tables, quarantines and rejected files are written there.
     """
-    rows = read_workbook_rows(spark, folder)
+    rows = reliable(read_workbook_rows(spark, folder))
     files = list_workbooks(spark, folder)
     summaries = []
     for kind, layout in (("roster", S.ROSTER_LAYOUT), ("allocations", S.ALLOCATION_LAYOUT)):

@@ -50,3 +50,20 @@ def test_top_people_limit_runs_before_the_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["weekly_summary_for_week", "allocated_list", "idle_headcount_for_week"])
+def test_one_week_reads_only_bookings_that_touch_it(spark, name):
+    plan = getattr(runs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "from_date" in line]
+    assert pushed and all("LessThan(from_date,2023-06-17T00:00)" in x and "GreaterThanOrEqual(to_date,2023-06-12T00:00)" in x for x in pushed)
+
+
+def test_late_bookings_shuffle_weekly_sums_only(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(runs.late_bookings(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 1
