@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffload.functions.calendar import Period
 from staffload.functions.text import na_to_null
 from staffload.operators.sql_common import TYPED_INPUTS as _T
-from staffload.sources.schemas import ALLOCATION_COLUMNS, ROSTER_COLUMNS, check_columns
+from staffload.sources.schemas import ALLOCATION_COLUMNS, ROSTER_COLUMNS, SchemaError, check_columns
 from staffload.sources.sheets import ALLOCATION_LAYOUT, ROSTER_LAYOUT
 
 HOURS_PER_DAY_TYPE = "decimal(12,4)"
@@ -31,6 +31,9 @@ def _read(spark: SparkSession, path: str, fmt: str, declared: dict, headers: dic
     if fmt != "csv":
         return spark.read.format(fmt).load(path)
     raw = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    for header, name in headers.items():
+        if name in declared and header not in raw.columns and name not in raw.columns:
+            raise SchemaError(f"{path}: missing header {header!r}")
     raw = raw.withColumnsRenamed({k: v for k, v in headers.items() if k in raw.columns})
     types = {c: accepted[0]().simpleString() for c, accepted in declared.items() if c in raw.columns}
     types = {c: "timestamp_ntz" if t == "date" else t for c, t in types.items()}

@@ -78,3 +78,10 @@ def test_csv_inputs_equal_parquet_inputs(spark):
         back = read(spark, path, fmt="csv").drop("note")
         assert back.exceptAll(read(spark, f"{d}/{name}.parquet").drop("note")).count() == 0
         assert back.count() == raw.count()
+
+
+def test_csv_without_a_header_names_it(spark):
+    path = f"{tempfile.mkdtemp()}/bookings"
+    spark.createDataFrame([("ann", "2023-06-12")], "Username string, `From Date` string").write.csv(path, header=True)
+    with pytest.raises(SchemaError, match="To Date"):
+        read_allocations(spark, path, "csv")
