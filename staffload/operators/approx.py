@@ -20,9 +20,9 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10000
 
 
-def approx_total_headcount(working_days: DataFrame) -> DataFrame:
-    """Estimated distinct accounts among each week's working_days rows."""
-    return working_days.groupBy(*WEEK_KEYS).agg(
+def approx_total_headcount(capacity: DataFrame) -> DataFrame:
+    """Estimated distinct accounts with working days in each week, from ``weekly_capacity`` rows."""
+    return capacity.groupBy(*WEEK_KEYS).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("acc", SKETCH_BITS)).cast("double").alias("estimate")
     )
 

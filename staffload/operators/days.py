@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffload.functions.calendar import Period, ReportWeek, is_weekday, week_columns
-from staffload.functions.intervals import expand_days, overlaps
+from staffload.functions.intervals import clipped_bounds, day_sequence, expand_days, overlaps
 from staffload.functions.status import from_fixed_point, to_fixed_point
 from staffload.operators.sql_common import TYPED_INPUTS as _T
 
@@ -99,11 +99,21 @@ def working_days(roster: DataFrame, period: Period | None = None, week: ReportWe
 
     Overlapping or repeated spells keep a row each.  Leave of any roster row
     of an account removes the day from all rows of that account.
+    The distinct leave intervals of an account join its spells before these are
+    expanded, so no day row is shuffled.
     """
     period = resolve_period(period, week)
-    spell = membership_days(roster, period).filter(is_weekday(F.col("day")))
-    leave = leave_days(roster, period).filter(is_weekday(F.col("day")))
-    return spell.join(leave, ["acc", "day"], "left_anti").select(
+    away = clipped_bounds(F.col("off_from"), F.col("off_to"), period)
+    leave = typed_leave_rows(roster).filter(overlaps(F.col("off_from"), F.col("off_to"), period))
+    leave = leave.groupBy("acc").agg(F.collect_set(F.struct(away[0].alias("lo"), away[1].alias("hi"))).alias("leave"))
+    lo, hi = spell_bounds(period)
+    spells = spell_rows(roster).filter(overlaps(lo, hi, period)).select("row_id", "acc", *[c.alias(n) for c, n in zip(clipped_bounds(lo, hi, period), ("lo", "hi"))])
+
+    def worked(day: Column) -> Column:
+        return is_weekday(day) & ~F.coalesce(F.exists("leave", lambda x: day.between(x["lo"], x["hi"])), F.lit(False))
+
+    days = F.filter(day_sequence(F.col("lo"), F.col("hi")), worked)
+    return spells.join(leave, "acc", "left").select(F.col("row_id").alias("roster_row_id"), "acc", F.explode(days).alias("day")).select(
         "roster_row_id", "acc", "day", *week_columns(F.col("day"))
     )
 

@@ -268,7 +268,7 @@ def directory_conflicts(spark, data_dir):
 
 
 def approx_total_headcount(spark, data_dir):
-    return P.approx_total_headcount(D.working_days(roster(spark, data_dir), REPORT_YEAR))
+    return P.approx_total_headcount(U.weekly_capacity(roster(spark, data_dir), REPORT_YEAR))
 
 
 def effort_percentiles(spark, data_dir):
