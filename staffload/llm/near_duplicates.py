@@ -7,9 +7,11 @@ table when they share a half-key of either collection; at a similarity of 0.8
 they miss each other with probability 2 * (1 - 0.8 ** 2) ** HALVES, below 1 in
 10,000, and far less often above it.
 
-Texts that meet are never paired all with all. Each table key names two leaders,
-its smallest document and one that depends on the key, so that a document is
-compared with one leader per table. Candidates are confirmed on the full sets.
+Each table key names two leaders, its smallest document and one that depends on the
+key, and every document that meets them is compared with them first. That joins most
+groups at little cost. Where documents that meet are still in different groups, all of
+them are then compared with each other, block by block. Links count only if confirmed
+on the full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ from staffload.llm.tables import read_table, stored
 HALVES = 10
 #: Estimated similarity below the limit by which a pair may still be confirmed: over four standard deviations.
 SLACK = 0.3
+#: Shingles in a block of documents that are compared all with all, and how many a document counts for at least.
+BLOCK, LEAST_SHARE = 100_000, 400
+#: Shingles looked at together when documents are compared all with all.
+COLUMNS = 4096
 
 _random = np.random.default_rng(17)
 _MASKS = _random.integers(0, 1 << 32, 4 * HALVES, dtype=np.uint32)
@@ -106,6 +112,67 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(size, percent), "a long, b long")
 
 
+def _joined(size: int, percent: int):
+    """Compare all texts of a group(part, doc, text) with each other: (a, b) links each text to the first one that links lead to."""
+
+    def work(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        raw, at = arrays.raw_bytes(pa.concat_arrays(group.column("text").chunks))
+        sets, first = arrays.shingles(arrays.split_words(raw, at), size)
+        count = np.diff(first)
+        row = np.repeat(np.arange(len(count)), count)
+        _, column, times = np.unique(sets, return_inverse=True, return_counts=True)
+        shared = times > 1
+        place = np.cumsum(shared) - 1
+        row, column = row[shared[column]], place[column[shared[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(count), len(count)), np.float32)
+        for start in range(0, int(shared.sum()), COLUMNS):
+            lo, hi = np.searchsorted(column, (start, start + COLUMNS))
+            has = np.zeros((len(count), COLUMNS), np.float32)
+            has[row[lo:hi], column[lo:hi] - start] = 1
+            common += has @ has.T
+        linked = 100 * common.astype(np.int64) >= percent * (count[:, None] + count[None, :] - common.astype(np.int64))
+        np.fill_diagonal(linked, True)
+        lead, before = np.arange(len(count)), None
+        while before is None or (lead != before).any():
+            before = lead
+            lead = np.where(linked, lead[None, :], len(count)).min(axis=1)
+            lead = lead[lead]
+        some = np.flatnonzero(lead != np.arange(len(count)))
+        doc = group.column("doc")
+        return pa.table({"a": doc.take(pa.array(some)), "b": doc.take(pa.array(lead[some]))})
+
+    return work
+
+
+def _settle(keys: DataFrame, marks: DataFrame, known: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) among documents that share a table key but no component of ``known`` yet."""
+    component = F.coalesce("component", "doc")
+    named = keys.join(known, F.col("doc") == F.col("id"), "left").select("key", "doc", component.alias("component"))
+    # Two documents under one key have both been compared with its leader, the smaller of them.
+    apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
+    left = stored(named.join(apart, "key").select("doc", "component").distinct(), "unsettled")
+    # Documents with a common table key also share a half-key of the first collection, which has far fewer tables.
+    members = left.join(marks, "doc").select("doc", "component", "n_shingles", F.posexplode(F.slice("halves", 1, HALVES)).alias("i", "half"))
+    members = stored(members.select("doc", "component", F.xxhash64("i", "half").alias("half"), F.greatest("n_shingles", F.lit(LEAST_SHARE)).alias("share")).distinct(), "members")
+    groups = members.groupBy("half").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("share").alias("share"),
+        F.sum(F.xxhash64("doc").cast("decimal(20,0)")).alias("who"),
+    ).where("low < high and n > 2")
+    # Equal groups of several tables are compared once.
+    groups = groups.groupBy("n", "who").agg(F.min("half").alias("half"), F.first("share").alias("share"))
+    groups = groups.select("half", F.ceil(F.col("share") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(groups, "half").select("half", "doc", "blocks", F.pmod(F.xxhash64("doc", "half"), "blocks").cast("int").alias("own"))
+    # Every two blocks make one part; a single block is a part of its own.
+    dealt = dealt.withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != own or blocks = 1)")))
+    dealt = stored(dealt.select(F.xxhash64("half", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "doc"), "parts")
+    wanted = dealt.select("doc").distinct()
+    texts = stored(likely_wanted(texts, wanted).join(wanted, "doc", "left_semi"), "texts")
+    return dealt.join(texts, "doc").select("part", "doc", "text").groupBy("part").applyInArrow(_joined(size, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
@@ -151,7 +218,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(_confirm(candidates("least", None), texts, size, percent), "confirmed")
     found = stored(components(links), "components")
     more = stored(_confirm(candidates("drawn", found), texts, size, percent), "confirmed")
-    groups = components(links.union(more).union(copies))
+    links = links.union(more)
+    found = stored(components(links), "components")
+    rest = stored(_settle(keys, marks, found, texts, size, percent), "confirmed")
+    groups = components(links.union(rest).union(copies))
     named = sets.select("doc", "n_shingles").join(groups, F.col("doc") == F.col("id"), "left")
     component = F.coalesce("component", "doc")
     return named.select(

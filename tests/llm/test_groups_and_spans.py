@@ -51,6 +51,19 @@ def test_near_duplicates_equal_brute_force(spark):
         assert got == brute_groups(texts, size, 80)
 
 
+def test_copies_that_only_resemble_their_original_are_joined(spark):
+    r = random.Random(11)
+    words = [f"w{k}" for k in range(200)]
+    texts = {}
+    for k in range(400):  # made-up copies of one text, each with five other words changed; the original has a middle id
+        changed = set(r.sample(range(4, 196, 4), 5)) if k != 217 else ()
+        texts[k] = " ".join(f"n{k}x{at}" if at in changed else word for at, word in enumerate(words))
+    want = brute_groups(texts, 4, 80)
+    assert len({group for _, group in want.values()}) == 1
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in near_duplicates(docs, size=4).collect()} == want
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     found = {row["doc_id"]: (row["component_id"], row["kept"]) for row in rows}
