@@ -85,6 +85,18 @@ def test_disguised_words_are_restored():
     assert restore([b"b4n4n4", b"baaaanana", b"o r a n g e", b"or@nge", b"x" * 40], model) == [b"banana", b"banana", b"orange", b"orange", b"x" * 40]
 
 
+def test_disguises_are_scored_in_whole_texts(spark):
+    r = random.Random(4)
+    # Made-up texts and insults for the test.
+    plain = "a the class day glass good house letter morning number open paper quiet river stone table under water window year".split()
+    texts = [" ".join([*r.sample(plain, 8), *([r.choice(["moron", "worthless"])] if k % 2 else [])]) for k in range(400)]
+    scorer = train(texts, np.arange(400) % 2 == 1)
+    toxic = ["worthle55", "m 0 r o n", "a m o r o n", "mo" + "r" * 40 + "on", "t h e g o o d r i v e r " * 4 + "m o r o n", "m,o,r,o,n", "m0ron!"]
+    clean = ["g l a s s", "good day!", "w a t e r 5", "1 2 3 4", "river22", "t h e g o o d r i v e r " * 9]
+    keyed = spark.createDataFrame([(text, f"table {text} \n") for text in toxic + clean], "key string, text string")
+    assert {row["key"] for row in toxicity(keyed, scorer).collect() if row["score"] >= 0.5} == set(toxic)
+
+
 def test_toxicity_of_held_out_texts(spark):
     labels = read_table(spark, SMALL, "labels").withColumnRenamed("doc_id", "id")
     rows = toxicity_scores(spark, SMALL).join(labels, F.col("doc_id") == F.col("id")).collect()
