@@ -133,6 +133,14 @@ def test_quality_keeps_good_texts(spark, odd_docs, no_docs):
     assert judge_quality(no_docs, odd_docs).count() == 0
 
 
+def test_limits_change_little_with_one_more_trusted_text(spark):
+    r = random.Random(6)  # made-up texts in two made-up languages
+    rows = [(k, " ".join(r.choice(["aba", "bab"] if k < 60 else ["xqz", "vwk", "jyp", "zzq", "kxv", "qjw"]) for _ in range(30)), "a" if k < 60 else "x") for k in range(110)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    fewer, more = (judge_quality(docs, docs.where(F.col("doc_id") < n)).where("lang = 'x'").first() for n in (109, 110))
+    assert math.isclose(fewer["lowest"], more["lowest"], rel_tol=0.05) and math.isclose(fewer["highest"], more["highest"], rel_tol=0.05)
+
+
 def test_licences_are_named(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, "text\nReleased under the MIT License.\nmore"), (2, "under the licence of the text"), (3, "All rights reserved."), (4, None)], "doc_id long, text string")
     found = {row["doc_id"]: row["families"] for row in scan_licenses(docs).collect()}
