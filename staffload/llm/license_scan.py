@@ -4,6 +4,7 @@ A multinomial logistic regression on sparse word n-grams names the licence famil
 paragraph. It is trained on disturbed copies of the templates below and on paragraphs of the
 corpus, which form the class "unknown". Its probabilities are calibrated on held-out copies,
 and a prediction only counts if the paragraph also contains most of a template's word pairs.
+Notices that are wrapped over several lines are looked for in each line joined with what follows.
 """
 
 from __future__ import annotations
@@ -118,6 +119,48 @@ def _matching(templates: list[tuple[int, np.ndarray]], x: np.ndarray) -> np.ndar
     return out
 
 
+def _named(classifier: Classifier, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the texts that carry a notice, their families and probabilities."""
+    rows, x = _matrix(texts, classifier.features)
+    chance = _softmax(x @ classifier.weights / classifier.scale)
+    chance[:, :-1] *= _matching(classifier.templates, x)
+    best = chance[:, :-1].argmax(axis=1)
+    chance = chance[np.arange(len(best)), best]
+    return rows[chance >= 0.5], best[chance >= 0.5], chance[chance >= 0.5]
+
+
+def _wrapped(classifier: Classifier, raw: np.ndarray, at: np.ndarray, edges: np.ndarray, whole: set[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines in which a notice starts that ends in a later line, with families and probabilities.
+
+    ``whole`` has the (line, family) of notices within one line, which aren't reported again.
+    """
+    words = arrays.split_words(raw, at, arrays.ALPHANUMERIC)
+    pair = arrays.scramble(words.code[:-1] + arrays.FACTOR * words.code[1:])
+    telling = np.unique(np.concatenate([classifier.features[pairs] for _, pairs in classifier.templates]))
+    upto = np.concatenate(([0], np.cumsum(np.isin(pair, telling)), [0]))
+    first = np.searchsorted(words.start, edges)
+    # A notice that starts in a line ends before the longest template's length after it.
+    longest = max(len(pairs) for _, pairs in classifier.templates) + 1
+    text = np.searchsorted(at, edges[:-1], "right") - 1
+    last = np.minimum(first[1:] + longest - 1, words.first[text + 1])
+    least = min(int(np.ceil(CONFIRMED * len(pairs))) for _, pairs in classifier.templates)
+    lines = np.flatnonzero((first[1:] > first[:-1]) & (last > first[1:]))
+    lines = lines[upto[last[lines] - 1] - upto[first[lines]] >= least]
+    data = raw.tobytes()
+
+    def joined(begin: np.ndarray, end: np.ndarray) -> pa.Array:
+        return pa.array([data[words.start[a] : words.end[b - 1]].decode() for a, b in zip(begin.tolist(), end.tolist())], pa.string())
+
+    rows, family, chance = _named(classifier, joined(first[lines], last[lines]))
+    lines = lines[rows]
+    # If the following lines match without this one, the notice starts there.
+    later, x = _matrix(joined(first[lines + 1], last[lines]), classifier.features)
+    starts = np.ones(len(lines), bool)
+    starts[later] = ~_matching(classifier.templates, x)[np.arange(len(later)), family[later]]
+    starts &= np.array([(line, kind) not in whole for line, kind in zip(lines.tolist(), family.tolist())], bool)
+    return lines[starts], family[starts], chance[starts]
+
+
 def _scan(classifier: Classifier):
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column(1)
@@ -125,14 +168,14 @@ def _scan(classifier: Classifier):
         edges = np.unique(np.concatenate((at, np.flatnonzero(raw == 10) + 1)))
         lines = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(raw)))
         found: list[list[dict]] = [[] for _ in range(len(batch))]
-        rows, x = _matrix(lines, classifier.features)
-        chance = _softmax(x @ classifier.weights / classifier.scale)
-        chance[:, :-1] *= _matching(classifier.templates, x)
-        best = chance[:, :-1].argmax(axis=1)
+        rows, best, chance = _named(classifier, lines)
         owner = np.searchsorted(at, edges[rows], "right") - 1
-        for k in np.flatnonzero(chance[np.arange(len(best)), best] >= 0.5).tolist():
+        wrapped, family, likely = _wrapped(classifier, raw, at, edges, set(zip(rows.tolist(), best.tolist())))
+        owner = np.concatenate((owner, np.searchsorted(at, edges[wrapped], "right") - 1))
+        rows, best, chance = np.concatenate((rows, wrapped)), np.concatenate((best, family)), np.concatenate((chance, likely))
+        for k in np.argsort(rows, kind="stable").tolist():
             place = int(rows[k] - np.searchsorted(edges, at[owner[k]]))
-            found[owner[k]].append({"paragraph": place, "family": FAMILIES[best[k]], "probability": float(chance[k, best[k]])})
+            found[owner[k]].append({"paragraph": place, "family": FAMILIES[best[k]], "probability": float(chance[k])})
         kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64())]))
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["key", "notices"])
 
@@ -142,10 +185,11 @@ def _scan(classifier: Classifier):
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> DataFrame:
     """``(doc_id, families, notices)`` for every row of ``docs``.
 
-    Paragraphs are lines. ``notices`` has each paragraph (counted from 0) that carries a licence
-    notice, with its family and probability; ``families`` the distinct families, sorted. Null and
-    empty texts have none. At most ``sample`` paragraphs of the corpus are trained on. Repeated
-    rows are scanned alike; other columns are ignored; an empty table gives an empty result.
+    Paragraphs are lines. ``notices`` has each paragraph (counted from 0) in which a licence notice
+    starts, with its family and probability; a notice may go on in the lines below. ``families`` has
+    the distinct families, sorted. Null and empty texts have none. At most ``sample`` paragraphs of
+    the corpus are trained on. Repeated rows are scanned alike; other columns are ignored; an empty
+    table gives an empty result.
     """
     keyed = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     drawn = keyed.where("text is not null").select("text", F.xxhash64("key").alias("turn")).orderBy("turn").limit(sample // 4)

@@ -141,6 +141,21 @@ def test_limits_change_little_with_one_more_trusted_text(spark):
     assert math.isclose(fewer["lowest"], more["lowest"], rel_tol=0.05) and math.isclose(fewer["highest"], more["highest"], rel_tol=0.05)
 
 
+def test_wrapped_licences_are_named(spark):
+    bsd = """/*
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ */"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    docs = spark.createDataFrame([(1, bsd), (2, gpl), (3, "All rights\nreserved."), (4, "All rights reserved.\nText\nmore")], "doc_id long, text string")
+    found = {row["doc_id"]: [(x["paragraph"], x["family"]) for x in row["notices"]] for row in scan_licenses(docs).collect()}
+    assert found == {1: [(1, "bsd")], 2: [(0, "gpl")], 3: [(0, "all-rights-reserved")], 4: [(0, "all-rights-reserved")]}
+
+
 def test_licences_are_named(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, "text\nReleased under the MIT License.\nmore"), (2, "under the licence of the text"), (3, "All rights reserved."), (4, None)], "doc_id long, text string")
     found = {row["doc_id"]: row["families"] for row in scan_licenses(docs).collect()}
