@@ -18,6 +18,8 @@ from staffload.operators.sql_common import TYPED_INPUTS as _T
 from staffload.operators.sql_common import typed_inputs
 from staffload.operators.utilization import weekly_utilization
 
+CUBE_COLUMNS = ["branch", "job_title", "status"]
+
 
 def overbooked_weeks(utilization: DataFrame) -> DataFrame:
     """Person-weeks with more hours than capacity, with the excess."""
@@ -106,6 +108,25 @@ def utilization_by_attribute(utilization: DataFrame, roster: DataFrame, attribut
     )
 
 
+def utilization_cube(utilization: DataFrame, roster: DataFrame) -> DataFrame:
+    """Weekly people, hours and working days by branch, job title and status, with every subtotal.
+
+    ``subtotal_over`` lists the columns that a row adds up over; they are null in it. A null
+    elsewhere is a value of its own. Branch and job title are those of the account's first
+    roster row. All groupings come from one pass over the utilization table.
+    """
+    first = first_directory_rows(roster).select("acc", *CUBE_COLUMNS[:2])
+    rows = utilization.join(first, "acc", "left")
+    sets = [[*WEEK_KEYS, *(c for k, c in enumerate(CUBE_COLUMNS) if mask >> k & 1)] for mask in range(1 << len(CUBE_COLUMNS))]
+    over = F.concat_ws(",", *[F.when(F.grouping(c) == 1, c) for c in CUBE_COLUMNS])
+    return rows.groupingSets([[F.col(c) for c in cols] for cols in sets], *WEEK_KEYS, *CUBE_COLUMNS).agg(
+        over.alias("subtotal_over"),
+        F.count(F.lit(1)).alias("people"),
+        F.sum("hours").cast(HOURS_TYPE).alias("hours"),
+        F.sum("working_days").cast("bigint").alias("working_days"),
+    )
+
+
 def last_complete_day(cutoff: dt.datetime | dt.date) -> dt.date:
     """The last day of the last reporting week that ends before the cutoff's date."""
     cut = cutoff.date() if isinstance(cutoff, dt.datetime) else cutoff
@@ -237,6 +258,14 @@ FROM wu u LEFT JOIN firstr f ON f.acc = u.acc
 GROUP BY f.{a}, u.year, u.month, u.week_number, u.status"""
 UTILIZATION_BY_BRANCH_SQL = _T + _BY_ATTR.format(a="branch")
 UTILIZATION_BY_JOB_TITLE_SQL = _T + _BY_ATTR.format(a="job_title")
+UTILIZATION_CUBE_SQL = _T + """,
+f AS (SELECT acc, branch, job_title FROM r x WHERE acc IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM r y WHERE y.acc = x.acc AND y.row_id < x.row_id))
+SELECT year, month, week_number, branch, job_title, status,
+       concat_ws(',', CASE WHEN GROUPING(branch) = 1 THEN 'branch' END, CASE WHEN GROUPING(job_title) = 1 THEN 'job_title' END,
+                 CASE WHEN GROUPING(status) = 1 THEN 'status' END) AS subtotal_over,
+       COUNT(*) AS people, CAST(SUM(hours) AS DECIMAL(22,4)) AS hours, CAST(SUM(working_days) AS BIGINT) AS working_days
+FROM wu LEFT JOIN f USING (acc) GROUP BY year, month, week_number, CUBE (branch, job_title, status)"""
 _WEEK_ORDER = """,
 wks AS (SELECT year, month, week_number,
                ROW_NUMBER() OVER (ORDER BY year, month, week_number) AS wi

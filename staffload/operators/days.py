@@ -146,12 +146,19 @@ def allocation_calendar(
 
 
 def daily_hours(allocations: DataFrame, period: Period | None = None) -> DataFrame:
-    """Exact booked hours per username and day, nulls as 0, duplicates adding up."""
-    return (
-        allocation_days(allocations, period)
-        .groupBy("username", "day")
-        .agg(from_fixed_point(F.sum(to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())))).alias("hours"))
-    )
+    """Exact booked hours per username and day, nulls as 0, duplicates adding up.
+
+    Bookings are added up as one row per username and calendar week, which is opened into days
+    at the end, so no day row is shuffled.
+    """
+    lo, hi = clipped_bounds(F.col("from_date"), F.col("to_date"), period or Period.year())
+    units = to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours()))
+    spans = usable_bookings(allocations).where(lo <= hi).select("username", lo.alias("lo"), hi.alias("hi"), units.alias("units"))
+    weeks = spans.select("*", F.explode(F.sequence(F.trunc("lo", "week"), F.trunc("hi", "week"), F.expr("interval 7 days"))).alias("monday"))
+    days = [F.date_add("monday", k) for k in range(7)]
+    sums = weeks.groupBy("username", "monday").agg(*[F.sum(F.when(day.between(F.col("lo"), F.col("hi")), F.col("units"))).alias(f"h{k}") for k, day in enumerate(days)])
+    opened = F.explode(F.array(*[F.struct(day.alias("day"), F.col(f"h{k}").alias("units")) for k, day in enumerate(days)])).alias("d")
+    return sums.select("username", opened).where("d.units is not null").select("username", "d.day", from_fixed_point(F.col("d.units")).alias("hours"))
 
 
 # Reference SQL (DuckDB, over the raw tables) for the queries of this module.

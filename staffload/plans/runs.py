@@ -20,9 +20,11 @@ from staffload.operators import forecast as F_
 from staffload.operators import daylevel as X
 from staffload.operators import headcounts as H
 from staffload.operators import lists as L
+from staffload.operators import matching as M
 from staffload.operators import planning as N
 from staffload.operators import quality as Q
 from staffload.operators import utilization as U
+from staffload.plans import people as E
 from staffload.plans import report as R
 from staffload.session import reliable, run_dir
 from staffload.sources import sheets as S
@@ -371,3 +373,22 @@ def project_conflicts(spark, data_dir):
 
 def account_suggestions(spark, data_dir):
     return N.account_suggestions(allocations(spark, data_dir), roster(spark, data_dir), REPORT_YEAR)
+
+
+def staffing_proposals(spark, data_dir):
+    return M.staffing_proposals(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def workload_levelling(spark, data_dir):
+    return M.workload_levelling(roster(spark, data_dir), allocations(spark, data_dir), REPORT_YEAR)
+
+
+def people_over_any_period(spark, data_dir):
+    """Write the table of people seen per week, then answer every period of the report year from it."""
+    path = run_dir(spark, "people_seen")
+    E.write_people_seen(utilization(spark, data_dir), path)
+    return E.people_over_any_period(E.read_people_seen(spark, path), REPORT_YEAR).drop("from_year", "to_year")
+
+
+def utilization_cube(spark, data_dir):
+    return A.utilization_cube(utilization(spark, data_dir), roster(spark, data_dir))

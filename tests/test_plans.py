@@ -67,3 +67,23 @@ def test_late_bookings_shuffle_weekly_sums_only(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["allocated_list", "not_full_list"])
+def test_notes_are_fetched_for_first_bookings_only(spark, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(getattr(runs, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert aggregates and "note" in plan and not any("note" in line for line in aggregates)
+
+
+def test_daily_hours_shuffle_weeks(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(runs.daily_hours(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1 and "hashpartitioning(username" in plan and "monday" in plan.split("Exchange")[1]
