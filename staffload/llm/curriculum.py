@@ -116,11 +116,12 @@ def first_words(text, count):
     return F.substring(text, F.lit(1), F.char_length(text) - F.char_length(F.element_at(pieces, -1)))
 
 
-def training_order(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def training_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The rows of ``docs`` as the run reads them: repeated, cut or left out as the mix decides, in order of position."""
     columns = docs.columns
-    inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"), "*")
-    mixed = curriculum(inner, text_col=text_col, keep=["document"], **options)
+    named = [F.col(f"`{c}`").alias(name) for c, name in ((id_col, "doc_id"), (text_col, "text"), (source_col, "source"))]
+    inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"), *named)
+    mixed = curriculum(inner, keep=["document"], **options)
     takes = mixed.select("document", "size", "taken", F.posexplode("positions").alias("k", "position"))
     words = F.least("size", F.col("taken") - F.col("k") * F.col("size"))
     text = F.col("document")[text_col]

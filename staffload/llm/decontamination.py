@@ -127,7 +127,7 @@ def _add_spans(phrases: Phrases):
 
 
 def phrase_blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[Phrases]:
-    """The benchmark's phrases in blocks of about ``BLOCK_WORDS`` words."""
+    """The benchmark's phrases in blocks of about ``BLOCK_WORDS`` words; at least one, so that texts' words are always counted."""
     block: list[tuple[str, str | None]] = []
     words = 0
     for name, text in benchmark.select(F.col(id_col).cast("string"), F.col(text_col)).toLocalIterator():
@@ -136,8 +136,7 @@ def phrase_blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int)
         if words >= BLOCK_WORDS:
             yield phrases_of(block, window)
             block, words = [], 0
-    if block:
-        yield phrases_of(block, window)
+    yield phrases_of(block, window)
 
 
 def find_spans(keyed: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str, window: int) -> DataFrame:
@@ -156,8 +155,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``starts`` and ``ends`` are the merged word ranges that benchmark phrases cover, counted
     from 0, ``items`` the distinct benchmark items found, sorted as texts. Null and empty texts
     have no words; items without words are never found, nor are those with a null id. Repeated
-    rows and items count as they stand. Without benchmark items nothing is found and
-    ``n_words`` is 0. Other columns are ignored.
+    rows and items count as they stand. Without benchmark items nothing is found.
+    Other columns are ignored.
     """
     named = benchmark.where(F.col(item_col).isNotNull())
     found = find_spans(docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")), named, item_col, item_text_col, window)
@@ -181,7 +180,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` with every word that a benchmark phrase covers cut from the text; nothing else changes."""
     columns = docs.columns
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("key"), F.col(text_col).alias("text"))
+    others = F.struct(*[F.col(f"`{c}`") for c in columns if c != text_col], F.lit(0).alias("."))  # never an empty struct
+    keyed = docs.select(others.alias("key"), F.col(f"`{text_col}`").alias("text"))
     found = find_spans(keyed, benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, window).select(F.col("key").alias("document"), "text", "starts", "ends")
     schema = found.select("document", F.col("text").alias("cleaned")).schema
     cut = found.mapInArrow(_cut, schema)

@@ -7,11 +7,10 @@ table when they share a half-key of either collection; at a similarity of 0.8
 they miss each other with probability 2 * (1 - 0.8 ** 2) ** HALVES, below 1 in
 10,000, and far less often above it.
 
-Each table key names two leaders, its smallest document and one that depends on the
-key, and every document that meets them is compared with them first. That joins most
-groups at little cost. Where documents that meet are still in different groups, all of
-them are then compared with each other, block by block. Links count only if confirmed
-on the full sets.
+Each table key has a leader, its smallest document, and every document that meets it is
+compared with it first. That joins most groups at little cost. Where documents that meet are still in different groups, those that
+may still be linked are found by a prefix filter on their rarest shingles. Links count only
+if confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from staffload.llm import arrays
@@ -29,10 +29,6 @@ from staffload.llm.tables import read_table, stored
 HALVES = 10
 #: Estimated similarity below the limit by which a pair may still be confirmed: over four standard deviations.
 SLACK = 0.3
-#: Shingles in a block of documents that are compared all with all, and how many a document counts for at least.
-BLOCK, LEAST_SHARE = 100_000, 400
-#: Shingles looked at together when documents are compared all with all.
-COLUMNS = 4096
 
 _random = np.random.default_rng(17)
 _MASKS = _random.integers(0, 1 << 32, 4 * HALVES, dtype=np.uint32)
@@ -112,65 +108,57 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(size, percent), "a long, b long")
 
 
-def _joined(size: int, percent: int):
-    """Compare all texts of a group(part, doc, text) with each other: (a, b) links each text to the first one that links lead to."""
+def _shingle_rows(size: int):
+    """All shingles of each text: (doc, component, n, shingle)."""
 
-    def work(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        raw, at = arrays.raw_bytes(pa.concat_arrays(group.column("text").chunks))
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        raw, at = arrays.raw_bytes(batch.column(2))
         sets, first = arrays.shingles(arrays.split_words(raw, at), size)
         count = np.diff(first)
-        row = np.repeat(np.arange(len(count)), count)
-        _, column, times = np.unique(sets, return_inverse=True, return_counts=True)
-        shared = times > 1
-        place = np.cumsum(shared) - 1
-        row, column = row[shared[column]], place[column[shared[column]]]
-        order = np.argsort(column, kind="stable")
-        row, column = row[order], column[order]
-        common = np.zeros((len(count), len(count)), np.float32)
-        for start in range(0, int(shared.sum()), COLUMNS):
-            lo, hi = np.searchsorted(column, (start, start + COLUMNS))
-            has = np.zeros((len(count), COLUMNS), np.float32)
-            has[row[lo:hi], column[lo:hi] - start] = 1
-            common += has @ has.T
-        linked = 100 * common.astype(np.int64) >= percent * (count[:, None] + count[None, :] - common.astype(np.int64))
-        np.fill_diagonal(linked, True)
-        lead, before = np.arange(len(count)), None
-        while before is None or (lead != before).any():
-            before = lead
-            lead = np.where(linked, lead[None, :], len(count)).min(axis=1)
-            lead = lead[lead]
-        some = np.flatnonzero(lead != np.arange(len(count)))
-        doc = group.column("doc")
-        return pa.table({"a": doc.take(pa.array(some)), "b": doc.take(pa.array(lead[some]))})
-
-    return work
-
-
-def _settle(keys: DataFrame, marks: DataFrame, known: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) among documents that share a table key but no component of ``known`` yet."""
-    component = F.coalesce("component", "doc")
-    named = keys.join(known, F.col("doc") == F.col("id"), "left").select("key", "doc", component.alias("component"))
+        owner = pa.array(np.repeat(np.arange(len(count)), count))
+        columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(np.repeat(count, count)), pa.array(sets.view(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["doc", "component", "n", "shingle"])
+
+    return arrays.per_tile(work, text=2)
+
+
+def _settle(keys: DataFrame, known: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) among documents that share a table key but no component of ``known`` yet.
+
+    Shingles are put in one order: first those that only one component has, then the others,
+    rare ones first. Two similar texts have their first common shingle near the beginning of both
+    orders, at the latest where too few shingles would be left to reach the similarity. So only
+    those few places are joined, and only ids move until a pair is left to confirm.
+    """
+    named = keys.join(known, F.col("doc") == F.col("id"), "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
     # Two documents under one key have both been compared with its leader, the smaller of them.
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-    left = stored(named.join(apart, "key").select("doc", "component").distinct(), "unsettled")
-    # Documents with a common table key also share a half-key of the first collection, which has far fewer tables.
-    members = left.join(marks, "doc").select("doc", "component", "n_shingles", F.posexplode(F.slice("halves", 1, HALVES)).alias("i", "half"))
-    members = stored(members.select("doc", "component", F.xxhash64("i", "half").alias("half"), F.greatest("n_shingles", F.lit(LEAST_SHARE)).alias("share")).distinct(), "members")
-    groups = members.groupBy("half").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("share").alias("share"),
-        F.sum(F.xxhash64("doc").cast("decimal(20,0)")).alias("who"),
-    ).where("low < high and n > 2")
-    # Equal groups of several tables are compared once.
-    groups = groups.groupBy("n", "who").agg(F.min("half").alias("half"), F.first("share").alias("share"))
-    groups = groups.select("half", F.ceil(F.col("share") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(groups, "half").select("half", "doc", "blocks", F.pmod(F.xxhash64("doc", "half"), "blocks").cast("int").alias("own"))
-    # Every two blocks make one part; a single block is a part of its own.
-    dealt = dealt.withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != own or blocks = 1)")))
-    dealt = stored(dealt.select(F.xxhash64("half", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "doc"), "parts")
-    wanted = dealt.select("doc").distinct()
-    texts = stored(likely_wanted(texts, wanted).join(wanted, "doc", "left_semi"), "texts")
-    return dealt.join(texts, "doc").select("part", "doc", "text").groupBy("part").applyInArrow(_joined(size, percent), "a long, b long")
+    left = stored(named.join(apart.select("key"), "key").select("doc", "component").distinct(), "unsettled")
+    unsettled = likely_wanted(texts, left.select("doc")).join(left, "doc").select("doc", "component", "text")
+    rows = stored(unsettled.mapInArrow(_shingle_rows(size), "doc long, component long, n long, shingle long"), "shingles")
+    shared = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("times")).where("low < high")
+    rows = rows.join(shared.select("shingle", "times"), "shingle")
+    of_doc = W.partitionBy("doc")
+    own = F.col("n") - F.count("*").over(of_doc)
+    rows = rows.withColumn("place", own + F.row_number().over(of_doc.orderBy("times", "shingle")))
+
+    def needed(both: str) -> Column:
+        """Common shingles that two sets of ``both`` shingles together need."""
+        return F.ceil(F.expr(f"{percent} * ({both}) / {100 + percent}"))
+
+    # A partner has at least ``percent`` hundredths of the shingles; the smaller set of a pair needs even more in common.
+    rows = rows.where(F.expr(f"place <= n - ceil({percent} * n / 100) + 1")).select("shingle", "doc", "component", "n", "place")
+    rows = stored(rows.withColumn("leads", F.col("place") <= F.col("n") - needed("2 * n") + 1), "places")
+    # Pairs within a shingle's most frequent component are never formed.
+    main = rows.groupBy("shingle").agg(F.mode("component", True).alias("main"), F.bool_or("leads").alias("led"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = rows.join(main.where("led and low < high").select("shingle", "main"), "shingle").withColumn("main", F.col("main") == F.col("component"))
+    one = rows.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc", "component", "n", "place", "main", "leads")]).where("leads_a")
+    two = rows.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc", "component", "n", "place", "main")])
+    met = one.where("not main_a").join(two, "shingle").unionByName(one.where("main_a").join(two.where("not main_b"), "shingle"))
+    enough = needed("n_a + n_b") - 1
+    met = met.where((F.col("component_a") != F.col("component_b")) & (F.col("n_a") <= F.col("n_b")) & (F.col("place_a") + enough <= F.col("n_a")) & (F.col("place_b") + enough <= F.col("n_b")))
+    pairs = met.select(F.greatest("doc_a", "doc_b").alias("a"), F.least("doc_a", "doc_b").alias("b")).distinct()
+    return _confirm(pairs, texts, size, percent)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -195,32 +183,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = some.join(copies.select(F.col("a").alias("doc")), "doc", "left_anti").select("doc", "n_shingles", "halves")
     keys = classes.select("doc", F.posexplode(F.slice("halves", 1, HALVES)).alias("i", "left"), F.slice("halves", HALVES + 1, HALVES).alias("rest"))
     keys = keys.select("doc", "i", "left", F.posexplode("rest").alias("j", "right")).select("doc", F.xxhash64("i", "j", "left", "right").alias("key"))
-    leaders = keys.groupBy("key").agg(F.min("doc").alias("least"), F.min(F.col("doc").bitwiseXOR(F.col("key"))).alias("drawn"), F.max("doc").alias("most"))
-    leaders = leaders.where("least < most").select("key", "least", F.col("drawn").bitwiseXOR(F.col("key")).alias("drawn"))
-    met = keys.join(leaders, "key").groupBy("doc").agg(F.collect_set("least").alias("least"), F.collect_set("drawn").alias("drawn"))
-    met = stored(met, "met")
-
+    leaders = keys.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("key", "least")
+    pairs = keys.join(leaders, "key").where("doc != least").select(F.col("doc").alias("a"), F.col("least").alias("b")).distinct()
     marks = classes.select("doc", "n_shingles", "halves")
+    for end in ("a", "b"):
+        pairs = pairs.join(marks.select(F.col("doc").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("halves").alias(f"m_{end}")), end)
+    close = F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    pairs = pairs.where(close).where(_alike("m_a", "m_b", percent / 100)).select("a", "b")
 
-    def candidates(side: str, known: DataFrame | None) -> DataFrame:
-        pairs = met.select(F.col("doc").alias("a"), F.explode(side).alias("b")).where("a != b")
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        for end in ("a", "b"):
-            if known is not None:  # pairs that other links already join need no comparison
-                pairs = pairs.join(known.select(F.col("id").alias(end), F.col("component").alias(f"in_{end}")), end, "left")
-        if known is not None:
-            pairs = pairs.where("coalesce(in_a, a) != coalesce(in_b, b)").select("a", "b")
-        for end in ("a", "b"):
-            pairs = pairs.join(marks.select(F.col("doc").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("halves").alias(f"m_{end}")), end)
-        close = F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        return pairs.where(close).where(_alike("m_a", "m_b", percent / 100)).select("a", "b")
-
-    links = stored(_confirm(candidates("least", None), texts, size, percent), "confirmed")
-    found = stored(components(links), "components")
-    more = stored(_confirm(candidates("drawn", found), texts, size, percent), "confirmed")
-    links = links.union(more)
+    links = stored(_confirm(pairs, texts, size, percent), "confirmed")
     found = stored(components(links), "components")
-    rest = stored(_settle(keys, marks, found, texts, size, percent), "confirmed")
+    rest = stored(_settle(keys, found, texts, size, percent), "confirmed")
     groups = components(links.union(rest).union(copies))
     named = sets.select("doc", "n_shingles").join(groups, F.col("doc") == F.col("id"), "left")
     component = F.coalesce("component", "doc")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from staffload.llm import arrays
+from staffload.llm import near_duplicates as near_duplicates_module
 from staffload.llm.components import components
 from staffload.llm.decontamination import contamination, without_benchmark
 from staffload.llm.fingerprints import edit_stability, fingerprints, likeness, marks
@@ -64,6 +65,22 @@ def test_copies_that_only_resemble_their_original_are_joined(spark):
     assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in near_duplicates(docs, size=4).collect()} == want
 
 
+def test_pages_of_one_template_form_few_pairs(spark, monkeypatch):
+    r = random.Random(9)
+    template = [f"t{k}" for k in range(150)]
+
+    def page(k, own):  # a made-up page: a common template with words of its own
+        return " ".join([*template, *(f"p{k}x{r.randrange(1000)}" for _ in range(own))])
+
+    texts = {k: page(k, 60 if k % 40 else 10) for k in range(400)}
+    formed = []
+    confirm = near_duplicates_module._confirm
+    monkeypatch.setattr(near_duplicates_module, "_confirm", lambda pairs, *rest: formed.append(pairs.count()) or confirm(pairs, *rest))
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), size=4).collect()
+    assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found} == brute_groups(texts, 4, 80)
+    assert sum(formed) < 10 * len(texts)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     found = {row["doc_id"]: (row["component_id"], row["kept"]) for row in rows}
@@ -127,6 +144,7 @@ def test_benchmark_words_are_cut(spark, odd_docs, no_docs):
     assert texts[1].startswith("one two three  seven") and texts[3] is None and texts[9] == "short"
     assert without_benchmark(no_docs, items).count() == 0
     assert without_benchmark(odd_docs, items.limit(0)).count() == 10
+    assert {row["doc_id"]: row["n_words"] for row in contamination(odd_docs, items.limit(0)).collect()}[2] == 21
 
 
 def test_url_rules_equal_direct_matching(spark):
