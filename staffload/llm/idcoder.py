@@ -2,13 +2,14 @@
 
 Three predictions are kept for the next id: what followed the two ids before it
 (order 2), what followed the one before it (order 1), and what is common in the block
-(order 0). One symbol says which of them is right or else how large the id is. The
+(order 0). One symbol says which of them is right or else how common the id is. The
 symbol's probabilities adapt, and they depend on how often the predictions have been
 right lately, which mixes the three. An id that no prediction gave also has its place
-among ids of its size, which stands in plain bits after the block's coded symbols.
+among the ids that are about as common, in plain bits after the block's coded symbols.
 
-Each block starts from the same fresh state and carries a checksum, so blocks can be
-read alone. All blocks of a call advance together, one id at a time, which turns the
+A header lists the ids of all blocks from the most common one down. Each block starts
+from the state that the header gives and carries a checksum, so with the header any
+block can be read alone. All blocks of a call advance together, one id at a time, which turns the
 coder's steps into operations on whole arrays.
 """
 
@@ -22,17 +23,21 @@ import numpy as np
 BLOCK = 1024
 TOTAL_BITS = 12
 TOTAL = 1 << TOTAL_BITS
-RATE = 4
+RATE = 5
 TABLE_BITS = 10
 ORDERS = 3
-SYMBOLS = 16
+SYMBOLS = 15
 CONTEXTS = 32
-#: First id and plain bits of each symbol; the symbols of the predictions have neither.
-FIRST = np.array([0] * ORDERS + [0, 64, 128, 256, 384, 512, 768, 1024, 2048, 4096, 8192, 16384, 32768])
-BITS = np.array([0] * ORDERS + [6, 6, 7, 7, 7, 8, 8, 10, 11, 12, 13, 14, 15])
-#: The symbol of each id that no prediction gives.
-SIZE = np.repeat(np.arange(ORDERS, SYMBOLS), np.diff(np.append(FIRST[ORDERS:], 1 << 16)))
-#: Id that stands for "no prediction yet"; ids are below it.
+#: First rank and plain bits of each symbol; the symbols of the predictions have neither.
+FIRST = np.array([0] * ORDERS + [0, *(1 << k for k in range(3, 14))])
+BITS = np.array([0] * ORDERS + [3, *range(3, 13), 16])
+#: The symbol of each rank that no prediction gives.
+SIZE = np.repeat(np.arange(ORDERS, SYMBOLS), np.diff(np.append(FIRST[ORDERS:], 1 << 16))).astype(np.uint8)
+#: Share of the frequencies that a prediction starts with, out of ``TOTAL``.
+HOPE = 128
+#: Blocks whose plain bits are put together at once.
+TOGETHER = 256
+#: Rank that stands for "no prediction yet"; ids are below it.
 NONE = 65535
 
 
@@ -48,9 +53,9 @@ TARGETS = _targets()
 class _Model:
     """Predictions and symbol frequencies of all blocks; the same for coding and decoding."""
 
-    def __init__(self, lanes: int):
+    def __init__(self, lanes: int, edges: np.ndarray):
         self.lane = np.arange(lanes)
-        self.edges = np.tile((np.arange(SYMBOLS + 1) * (TOTAL // SYMBOLS)).astype(np.int16), (lanes * CONTEXTS, 1))
+        self.edges = np.tile(edges, (lanes * CONTEXTS, 1))
         # Each entry is a predicted id, times four, plus how far it is trusted (0 to 3).
         self.table = np.full((lanes << TABLE_BITS) * 2 + lanes, NONE * 4, np.int32)
         self.slots = np.stack([self.lane, self.lane, self.lane + (lanes << TABLE_BITS) * 2])
@@ -143,14 +148,14 @@ def _side_by_side(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(x + bytes(8) for x in parts), "<u2").astype(np.int64), np.cumsum(size) - size
 
 
-def _plain_bits(ids: np.ndarray, symbols: np.ndarray) -> list[bytes]:
-    """For each block (a row), the places of ids within their size, as bits from high to low."""
+def _plain_bits(ranks: np.ndarray, symbols: np.ndarray) -> list[bytes]:
+    """For each block (a row), the places of ranks behind their symbol's first one, as bits from high to low."""
     bits = BITS[symbols]
     upto = np.cumsum(bits, axis=1)
     words = (upto[:, -1] >> 4) + 2
     first = np.cumsum(words) - words
     at = upto - bits
-    shifted = (ids - FIRST[symbols]) * (bits > 0) << (32 - (at & 15) - bits)
+    shifted = (ranks - FIRST[symbols]) * (bits > 0) << (32 - (at & 15) - bits)
     word = ((at >> 4) + first[:, None]).ravel()
     total = int(words.sum())
     # No two values share a bit, so sums only put them side by side.
@@ -159,42 +164,64 @@ def _plain_bits(ids: np.ndarray, symbols: np.ndarray) -> list[bytes]:
     return [data[2 * a : 2 * b] for a, b in zip(first.tolist(), (first + (upto[:, -1] + 15 >> 4)).tolist())]
 
 
+def _start(shares: np.ndarray) -> np.ndarray:
+    """The frequencies that blocks start with, from how often each symbol is needed without predictions (0 to 255)."""
+    rest = TOTAL - ORDERS * HOPE - SYMBOLS
+    sizes = np.concatenate((np.full(ORDERS, HOPE), shares * rest // max(1, int(shares.sum())))) + 1
+    return np.concatenate(([0], np.cumsum(sizes[:-1]), [TOTAL])).astype(np.int16)
+
+
+def _sealed(data: bytes) -> bytes:
+    return data + zlib.crc32(data).to_bytes(4, "little")
+
+
 def encode(ids: np.ndarray) -> list[bytes]:
-    """Code ids (below 65,535) in blocks of ``BLOCK``.
+    """The header of ``ids`` (below 65,535) and their blocks of ``BLOCK`` ids.
 
-    A block has the number of its coded digits, those digits, plain bits, and a crc32 of it all.
+    The header has a share for each symbol of ``SIZE``, then the distinct ids, common ones first.
+    A block has the number of its coded digits, those digits and plain bits. Each part ends with
+    a crc32 of itself.
     """
     if not len(ids):
         return []
+    times = np.bincount(ids)
+    common = np.argsort(-times, kind="stable")[: np.count_nonzero(times)]
+    rank = np.zeros(len(times), np.int32)
+    rank[common] = np.arange(len(common))
     steps = min(BLOCK, len(ids))
     lanes = -(-len(ids) // steps)
     blocks = np.zeros((lanes, steps), np.int32)  # the last block is filled up with zeros
-    blocks.reshape(-1)[: len(ids)] = ids
+    blocks.reshape(-1)[: len(ids)] = rank[ids]
     grid = np.ascontiguousarray(blocks.T)
-    symbols = SIZE[grid].astype(np.uint8)
-    model, out = _Model(lanes), _Writer(lanes, steps)
+    symbols = SIZE[grid]
+    needed = np.bincount(SIZE[: len(common)], times[common], SYMBOLS)[ORDERS:]
+    shares = np.ceil(255 * needed / needed.max()).astype(np.uint8)
+    model, out = _Model(lanes, _start(shares.astype(np.int64))), _Writer(lanes, steps)
     for now, symbol in zip(grid, symbols):
         model.predict()
         for k in reversed(range(ORDERS)):
             np.copyto(symbol, k, where=model.guess[k] == now)
         out.put(*model.span(symbol))
         model.update(now, symbol)
-    made = []
-    for coded, plain in zip(out.finish(), _plain_bits(blocks, symbols.T)):
-        block = (len(coded) // 2).to_bytes(2, "little") + coded + plain
-        made.append(block + zlib.crc32(block).to_bytes(4, "little"))
-    return made
+    del grid
+    plain = [x for k in range(0, lanes, TOGETHER) for x in _plain_bits(blocks[k : k + TOGETHER], symbols.T[k : k + TOGETHER])]
+    header = _sealed(shares.tobytes() + common.astype("<u2").tobytes())
+    return [header, *(_sealed((len(coded) // 2).to_bytes(2, "little") + coded + bits) for coded, bits in zip(out.finish(), plain))]
 
 
-def decode(blocks: list[bytes], count: int) -> np.ndarray:
-    """The ``count`` ids of ``encode``'s blocks. A damaged block raises ``ValueError``."""
+def decode(parts: list[bytes], count: int) -> np.ndarray:
+    """The ``count`` ids of ``encode``'s parts. A damaged one raises ``ValueError``."""
     if not count:
         return np.zeros(0, np.int32)
-    for k, block in enumerate(blocks):
-        if zlib.crc32(block[:-4]) != int.from_bytes(block[-4:], "little"):
+    for k, part in enumerate(parts):
+        if zlib.crc32(part[:-4]) != int.from_bytes(part[-4:], "little"):
             raise ValueError(f"block {k} is damaged: its checksum differs")
+    header, *blocks = parts
+    split = SYMBOLS - ORDERS
+    common = np.frombuffer(header[split:-4], "<u2").astype(np.int32)
     ends = [2 + 2 * int.from_bytes(block[:2], "little") for block in blocks]
-    source, model = _Reader([block[2:end] for block, end in zip(blocks, ends)]), _Model(len(blocks))
+    source = _Reader([block[2:end] for block, end in zip(blocks, ends)])
+    model = _Model(len(blocks), _start(np.frombuffer(header[:split], np.uint8).astype(np.int64)))
     plain, start = _side_by_side([block[end:-4] for block, end in zip(blocks, ends)])
     pairs = (plain[:-1] << 16) | plain[1:]
     at = start << 4
@@ -209,4 +236,4 @@ def decode(blocks: list[bytes], count: int) -> np.ndarray:
         at += bits
         now[:] = np.choose(np.minimum(symbol, ORDERS), (*model.guess, FIRST.take(symbol) + place))
         model.update(now, symbol)
-    return grid.T.reshape(-1)[:count]
+    return common[grid.T.reshape(-1)[:count]]

@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def test_coded_ids_come_back(count):
         assert (idcoder.decode(idcoder.encode(ids), count) == ids).all()
 
 
+def test_coded_ids_are_smaller_than_zipped_ones():
+    texts = pq.read_table(os.path.join(SMALL, "documents.parquet"), columns=["text"])["text"].to_pylist()
+    ids, at = subwords.load(tokenizer_file()).encode(pa.array(texts))
+    ids = np.insert(ids, at[1:], 2).astype("<u2")
+    assert sum(map(len, idcoder.encode(ids))) < len(zlib.compress(ids.tobytes()))
+
+
 def test_damaged_blocks_are_noticed():
     blocks = idcoder.encode(np.arange(5000))
     blocks[1] = bytes([blocks[1][0] ^ 1]) + blocks[1][1:]
