@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 #: Words are runs of anything but space and the controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +32,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session send at most ``BATCH_BYTES`` at a time to Python tasks, unless it has a limit of its own.
+
+    Batches of whole texts are heavy and are held by both sides at once. Results don't depend on it.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, BATCH_BYTES)
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
