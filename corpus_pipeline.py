@@ -2,6 +2,7 @@
 
 Each stage takes (spark, docs, data_dir), works on every row its predecessor kept, and is
 written as Parquet before the next one starts, so a failed run loses one stage at most.
+The stages limit how much the session sends to Python tasks at once, unless it has its own limit.
 """
 
 from __future__ import annotations
@@ -12,24 +13,27 @@ from pyspark.sql import functions as F
 from staffload.llm.curriculum import training_order
 from staffload.llm.decontamination import without_benchmark
 from staffload.llm.near_duplicates import near_duplicates
-from staffload.llm.tables import read_table, stored
+from staffload.llm.tables import read_table, send_small_batches, stored
 from staffload.llm.token_files import write_and_describe
 from staffload.llm.toxicity import train_scorer, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic, by a scorer trained on the labelled ones."""
+    send_small_batches(spark)
     return without_toxic(docs, train_scorer(docs, read_table(spark, data_dir, "labels")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
+    send_small_batches(spark)
     copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with benchmark passages cut from their texts."""
+    send_small_batches(spark)
     cut = without_benchmark(docs, read_table(spark, data_dir, "benchmark"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long"))
 
@@ -41,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token-id files of all documents, described by document."""
+    send_small_batches(spark)
     return write_and_describe(spark, docs)
 
 
