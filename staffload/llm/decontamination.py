@@ -139,13 +139,23 @@ def phrase_blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int)
     yield phrases_of(block, window)
 
 
-def find_spans(keyed: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str, window: int) -> DataFrame:
-    """``(key, text, n_words, starts, ends, items)`` for ``keyed(key, text)``."""
+def find_spans(keyed: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str, window: int, then=None, schema=None) -> DataFrame:
+    """``(key, text, n_words, starts, ends, items)`` for ``keyed(key, text)``, or what ``then`` makes of these batches.
+
+    All phrase blocks are searched by one Python worker per task, one after the other.
+    """
     empty = F.array().cast("array<long>")
     rows = keyed.select("key", "text", F.lit(0).cast("long").alias("n_words"), empty.alias("starts"), empty.alias("ends"), F.array().cast("array<string>").alias("items"))
-    for phrases in phrase_blocks(benchmark, item_col, item_text_col, window):
-        rows = rows.mapInArrow(_add_spans(phrases), rows.schema)
-    return rows
+    steps = [_add_spans(phrases) for phrases in phrase_blocks(benchmark, item_col, item_text_col, window)]
+    if then is not None:
+        steps.append(then)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return rows.mapInArrow(run, schema or rows.schema)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
@@ -166,11 +176,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1).to_pylist()
-        for k in np.flatnonzero(np.diff(batch.column(2).offsets.to_numpy())).tolist():
+        starts, ends = batch.column(3), batch.column(4)
+        for k in np.flatnonzero(np.diff(starts.offsets.to_numpy())).tolist():
             raw, at = arrays.raw_bytes(batch.column(1).slice(k, 1))
             words = arrays.split_words(raw, at, arrays.ALPHANUMERIC)
             kept, done = [], 0
-            for start, end in zip(batch.column(2)[k].as_py(), batch.column(3)[k].as_py()):
+            for start, end in zip(starts[k].as_py(), ends[k].as_py()):
                 kept.append(raw[done : words.start[start]].tobytes())
                 done = words.end[end - 1]
             texts[k] = b"".join([*kept, raw[done:].tobytes()]).decode()
@@ -182,9 +193,8 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     columns = docs.columns
     others = F.struct(*[F.col(f"`{c}`") for c in columns if c != text_col], F.lit(0).alias("."))  # never an empty struct
     keyed = docs.select(others.alias("key"), F.col(f"`{text_col}`").alias("text"))
-    found = find_spans(keyed, benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, window).select(F.col("key").alias("document"), "text", "starts", "ends")
-    schema = found.select("document", F.col("text").alias("cleaned")).schema
-    cut = found.mapInArrow(_cut, schema)
+    schema = keyed.select(F.col("key").alias("document"), F.col("text").alias("cleaned")).schema
+    cut = find_spans(keyed, benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, window, _cut, schema)
     return cut.select(*[F.col("cleaned" if c == text_col else f"document.`{c}`").alias(c) for c in columns])
 
 

@@ -134,7 +134,7 @@ def _settle(keys: DataFrame, known: DataFrame, texts: DataFrame, size: int, perc
     # Two documents under one key have both been compared with its leader, the smaller of them.
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
     left = stored(named.join(apart.select("key"), "key").select("doc", "component").distinct(), "unsettled")
-    unsettled = likely_wanted(texts, left.select("doc")).join(left, "doc").select("doc", "component", "text")
+    unsettled = stored(likely_wanted(texts, left.select("doc")).join(left, "doc").select("doc", "component", "text"), "texts")
     rows = stored(unsettled.mapInArrow(_shingle_rows(size), "doc long, component long, n long, shingle long"), "shingles")
     shared = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("times")).where("low < high")
     rows = rows.join(shared.select("shingle", "times"), "shingle")

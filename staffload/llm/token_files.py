@@ -38,7 +38,8 @@ def _write_rows(tokenizer: str, end_id: int):
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, row = subwords.load(tokenizer), TaskContext.get().partitionId(), 0
+        # The encoder goes with its task, so that later work in the same process has the memory.
+        encoder, part, row = subwords.Subwords(tokenizer), TaskContext.get().partitionId(), 0
         docs: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
         ids: list[np.ndarray] = []
