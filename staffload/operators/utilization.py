@@ -66,14 +66,16 @@ def week_rows(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, *
 
 
 def week_slots(
-    roster: DataFrame | None, allocations: DataFrame | None, period: Period, with_counts: bool = False
+    roster: DataFrame | None, allocations: DataFrame | None, period: Period, with_counts: bool = False,
+    days_off: DataFrame | None = None,
 ) -> DataFrame:
     """Per (account, week): per weekday slot the spell count, leave flag and booked hours.
 
     Hours ``h0``..``h4`` are fixed-point bigints (see ``to_fixed_point``).
     Either input may be left out to get the slots of the other alone; with
     ``with_counts`` the number of booking rows per slot (``n0``..``n4``) is
-    added.
+    added.  ``days_off`` holds an ``(acc, day)`` row for each day that one of
+    the account's spell rows does not count.
     """
     none_int = F.lit(None).cast("int")
     none_hours = F.lit(None).cast("bigint")
@@ -87,6 +89,8 @@ def week_slots(
                 spells=none_int, leave=F.lit(1), hours=none_hours,
             ),
         ]
+    if days_off is not None:
+        parts.append(week_rows(days_off, "acc", F.col("day"), F.col("day"), period, spells=F.lit(-1), leave=none_int, hours=none_hours))
     if allocations is not None:
         parts.append(
             week_rows(
@@ -108,6 +112,12 @@ def week_slots(
     return rows.groupBy("acc", *WEEK_KEYS).agg(*aggs)
 
 
+def united_slots(slots: DataFrame) -> DataFrame:
+    """Slots of several inputs or renamed accounts, added up to one row per account and week."""
+    sums = [agg(f"{c}{k}").alias(f"{c}{k}") for k in SLOTS for c, agg in (("s", F.sum), ("l", F.max), ("h", F.sum))]
+    return slots.groupBy("acc", *WEEK_KEYS).agg(*sums)
+
+
 def slot_day(k: int) -> Column:
     """The date of weekday slot ``k`` of the reporting week in columns year, month, week_number."""
     third = F.date_add(F.make_date(F.col("year"), F.col("month"), F.lit(1)), 2)

@@ -8,11 +8,13 @@ week, month 6 and week 3 of 2023 (12 to 16 June), unless told otherwise.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffload.functions.calendar import Period, ReportWeek
+from staffload.operators import adjusted as J
 from staffload.operators import analytics as A
 from staffload.operators import approx as P
 from staffload.operators import days as D
@@ -23,14 +25,16 @@ from staffload.operators import lists as L
 from staffload.operators import matching as M
 from staffload.operators import planning as N
 from staffload.operators import quality as Q
+from staffload.operators import trends as G
 from staffload.operators import utilization as U
 from staffload.plans import people as E
 from staffload.plans import report as R
+from staffload.plans import shareable as C
 from staffload.session import reliable, run_dir
 from staffload.sources import sheets as S
 from staffload.sources.schemas import ALLOCATION_COLUMNS, check_columns
 from staffload.sources.sinks import read_dataset, write_dataset
-from staffload.sources.tables import read_allocations, read_roster
+from staffload.sources.tables import read_allocations, read_holidays, read_roster
 
 REPORT_YEAR = Period.year(2023)
 
@@ -392,3 +396,41 @@ def people_over_any_period(spark, data_dir):
 
 def utilization_cube(spark, data_dir):
     return A.utilization_cube(utilization(spark, data_dir), roster(spark, data_dir))
+
+
+def holiday_report(spark, data_dir, out=None):
+    """Utilization without public holidays; its headcounts are stored as a summary."""
+    holidays = read_holidays(spark, f"{data_dir}/holidays.parquet")
+    util = reliable(J.holiday_utilization(roster(spark, data_dir), allocations(spark, data_dir), holidays, REPORT_YEAR))
+    out = out or run_dir(spark, "holiday_report")
+    write_dataset(H.weekly_summary(util), f"{out}/summary", sort_by=[H.summary_order()], replace="all")
+    return util
+
+
+def repaired_report(spark, data_dir, out=None):
+    """Utilization per person with misspelled accounts repaired; the changed texts are stored as a list."""
+    people, booked = roster(spark, data_dir), allocations(spark, data_dir)
+    repairs = reliable(J.account_repairs(people, booked))
+    changed = J.changed_accounts(people, booked, repairs)
+    write_dataset(changed, f"{out or run_dir(spark, 'repaired_report')}/changed_accounts", partition_by=[], replace="all")
+    return J.repaired_utilization(people, booked, repairs, REPORT_YEAR)
+
+
+def utilization_shifts(spark, data_dir):
+    return G.utilization_shifts(utilization(spark, data_dir), roster(spark, data_dir))
+
+
+def project_outlook(spark, data_dir, cutoff=dt.datetime(2023, 6, 19)):
+    return G.project_outlook(allocations(spark, data_dir), cutoff)
+
+
+def shareable_copy(spark, data_dir, secret=None, out=None):
+    """Store copies of roster and bookings without personal data; returns the bookings as stored.
+
+    Without a ``secret`` each run draws its own, so codes of two copies can't be matched.
+    """
+    secret, out = secret or secrets.token_bytes(32), out or run_dir(spark, "shareable_copy")
+    write_dataset(C.shareable_roster(roster(spark, data_dir), secret), f"{out}/roster", partition_by=[], replace="all")
+    booked = C.shareable_bookings(allocations(spark, data_dir), secret)
+    write_dataset(booked, f"{out}/allocations", partition_by=[], replace="all")
+    return read_dataset(spark, f"{out}/allocations", booked.schema)

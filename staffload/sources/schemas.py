@@ -34,6 +34,11 @@ ALLOCATION_COLUMNS = {
     "note": (T.StringType,),
 }
 
+HOLIDAY_COLUMNS = {
+    "branch": (T.StringType,),
+    "day": DATE_LIKE,
+}
+
 SHEET_ROW_COLUMNS = {
     "file_name": (T.StringType,),
     "sheet_index": (T.IntegerType, T.LongType),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffload.functions.calendar import Period
 from staffload.functions.text import na_to_null
 from staffload.operators.sql_common import TYPED_INPUTS as _T
-from staffload.sources.schemas import ALLOCATION_COLUMNS, ROSTER_COLUMNS, SchemaError, check_columns
+from staffload.sources.schemas import ALLOCATION_COLUMNS, HOLIDAY_COLUMNS, ROSTER_COLUMNS, SchemaError, check_columns
 from staffload.sources.sheets import ALLOCATION_LAYOUT, ROSTER_LAYOUT
 
 HOURS_PER_DAY_TYPE = "decimal(12,4)"
@@ -95,6 +95,13 @@ def read_allocations(spark: SparkSession, path: str, fmt: str = "parquet", durin
     return typed_allocations(raw)
 
 
+def read_holidays(spark: SparkSession, path: str) -> DataFrame:
+    """The ``(branch, day)`` of each public holiday in a Parquet dataset; repeats are kept."""
+    raw = spark.read.parquet(path)
+    check_columns(raw, HOLIDAY_COLUMNS, "holidays")
+    return raw.select(_text(raw, "branch"), F.to_date("day").alias("day"))
+
+
 # Reference SQL (DuckDB, over the raw tables).
 
 READ_ROSTER_SQL = _T + "\nSELECT * FROM r"

@@ -44,7 +44,7 @@ def oracle(sf_dir: str, sql: str) -> pd.DataFrame:
 
 def duck(sf_dir: str):
     con = duckdb.connect()
-    for t in ("roster", "allocations", "sheet_rows"):
+    for t in ("roster", "allocations", "sheet_rows", "holidays"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     return con
 
