@@ -11,7 +11,8 @@ published right after the previous reporting week could know:
 
 A logistic regression (Spark ML, trained in a distributed way) is fitted on
 the weeks of the first ``train_months`` months and scores every row, so the
-later weeks measure held-out accuracy.
+later weeks measure held-out accuracy.  The last week of the period is the coming
+one: it is only scored, as its outcome isn't known yet.
 """
 
 from __future__ import annotations
@@ -85,16 +86,22 @@ def idle_features(roster: DataFrame, allocations: DataFrame, utilization: DataFr
 
 def idle_forecast(roster: DataFrame, allocations: DataFrame, utilization: DataFrame, weeks: DataFrame,
                   period: Period | None = None, train_months: int = 6) -> DataFrame:
-    """Probability and prediction that each person is idle in each week, with the actual outcome."""
+    """Probability and prediction that each person is idle in each week, with the actual outcome.
+
+    ``weeks`` are the reporting weeks of the period. Rows of its last week have the split ``next``
+    and no outcome.
+    """
+    coming = F.col("week_index") == weeks.agg(F.max("week_index")).first()[0]
+    split = F.when(coming, "next").when(F.col("month") <= train_months, "train").otherwise("test")
     feats = reliable(idle_features(roster, allocations, utilization, weeks, period))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
-    train = assembled.filter(F.col("month") <= train_months)
+    train = assembled.filter(split == "train")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)
     scored = model.transform(assembled)
     return scored.select(
         "acc", *WEEK_KEYS, *FEATURES,
         vector_to_array("probability")[1].alias("p_idle"),
         (F.col("prediction") == 1.0).alias("predicted_idle"),
-        (F.col("label") == 1.0).alias("actual_idle"),
-        F.when(F.col("month") <= train_months, F.lit("train")).otherwise(F.lit("test")).alias("split"),
+        F.when(~coming, F.col("label") == 1.0).alias("actual_idle"),
+        split.alias("split"),
     )

@@ -349,10 +349,11 @@ def write_report(spark, data_dir, month=6, week_number=3, fmt="parquet"):
 
 
 def idle_forecast(spark, data_dir):
-    return F_.idle_forecast(
-        roster(spark, data_dir), allocations(spark, data_dir), reliable(utilization(spark, data_dir)),
-        A.report_weeks(spark, REPORT_YEAR), REPORT_YEAR,
-    )
+    """Who is idle in each week of the report year and in the first week after it."""
+    period = Period(REPORT_YEAR.start, chosen_week(1, 1, REPORT_YEAR.end.year + 1).days().end)
+    people, booked = roster(spark, data_dir), allocations(spark, data_dir)
+    util = reliable(U.weekly_utilization(people, booked, period))
+    return F_.idle_forecast(people, booked, util, A.report_weeks(spark, period), period)
 
 
 def bench_weeks(spark, data_dir):

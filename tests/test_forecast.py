@@ -18,3 +18,8 @@ def test_forecast_beats_never_idle_on_held_out_weeks(spark):
     assert r.accuracy > r.never_idle
     assert r.accuracy >= 0.9
     assert f.filter((F.col("p_idle") < 0) | (F.col("p_idle") > 1)).count() == 0
+    # The week after the report year has predictions, but no outcome.
+    coming = f.filter("year = 2024")
+    assert coming.count() > 0
+    assert coming.filter("split != 'next' or actual_idle is not null or predicted_idle is null").count() == 0
+    assert f.filter("year = 2023 and (split = 'next' or actual_idle is null)").count() == 0
