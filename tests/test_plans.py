@@ -1,5 +1,7 @@
 """Physical plan checks: built-in expressions only, no cartesian products, pruned scans."""
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -35,6 +37,19 @@ def test_weekly_utilization_shuffles_once(spark):
     assert "partial_sum" in plan
 
 
+def joins_of(spark, make) -> list[str]:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return [re.sub(r"#\d+L?", "", line) for line in plan_of(make()).splitlines() if "Join" in line]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_keys_of_a_small_roster_are_not_broadcast_to_unknown_usernames(spark):
+    joins = joins_of(spark, lambda: runs.account_suggestions(spark, data_dir("sf0.001")))
+    assert [x for x in joins if "SortMergeJoin [key]" in x] and not [x for x in joins if "BroadcastHashJoin [key]" in x]
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(runs.total_headcount(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<acc:string,member_from:timestamp_ntz,member_to:timestamp_ntz>" in plan
