@@ -6,6 +6,7 @@ import pytest
 
 from conftest import data_dir
 from staffload.plans import runs
+from staffload.plans.merge import touched_weeks
 
 BUILT_IN_ONLY = [
     "membership_days", "leave_days", "working_days", "allocation_days", "employee_directory", "daily_hours",
@@ -45,6 +46,13 @@ def joins_of(spark, make) -> list[str]:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_weeks_of_a_small_roster_are_not_broadcast_to_new_bookings(spark):
+    people, booked = runs.roster(spark, data_dir("sf0.001")), runs.allocations(spark, data_dir("sf0.001"))
+    joins = joins_of(spark, lambda: touched_weeks(people, booked, runs.REPORT_YEAR))
+    weekly = [x for x in joins if "[acc, year, month, week_number]" in x]
+    assert weekly and all("SortMergeJoin" in x for x in weekly)
+
+
 def test_keys_of_a_small_roster_are_not_broadcast_to_unknown_usernames(spark):
     joins = joins_of(spark, lambda: runs.account_suggestions(spark, data_dir("sf0.001")))
     assert [x for x in joins if "SortMergeJoin [key]" in x] and not [x for x in joins if "BroadcastHashJoin [key]" in x]
