@@ -46,11 +46,9 @@ def joins_of(spark, make) -> list[str]:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_weeks_of_a_small_roster_are_not_broadcast_to_new_bookings(spark):
-    people, booked = runs.roster(spark, data_dir("sf0.001")), runs.allocations(spark, data_dir("sf0.001"))
-    joins = joins_of(spark, lambda: touched_weeks(people, booked, runs.REPORT_YEAR))
-    weekly = [x for x in joins if "[acc, year, month, week_number]" in x]
-    assert weekly and all("SortMergeJoin" in x for x in weekly)
+def test_weeks_of_a_small_roster_are_not_broadcast_to_project_hours(spark):
+    joins = joins_of(spark, lambda: runs.project_weekly_hours(spark, data_dir("sf0.001")))
+    assert len(joins) == 1 and "SortMergeJoin [acc, year, month, week_number]" in joins[0]
 
 
 def test_keys_of_a_small_roster_are_not_broadcast_to_unknown_usernames(spark):
@@ -58,6 +56,13 @@ def test_keys_of_a_small_roster_are_not_broadcast_to_unknown_usernames(spark):
     assert [x for x in joins if "SortMergeJoin [key]" in x] and not [x for x in joins if "BroadcastHashJoin [key]" in x]
 
 
+def test_weeks_of_a_small_roster_are_not_broadcast_to_new_bookings(spark):
+    people, booked = runs.roster(spark, data_dir("sf0.001")), runs.allocations(spark, data_dir("sf0.001"))
+    joins = joins_of(spark, lambda: touched_weeks(people, booked, runs.REPORT_YEAR))
+    weekly = [x for x in joins if "[acc, year, month, week_number]" in x]
+    assert weekly and all("SortMergeJoin" in x for x in weekly)
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(runs.total_headcount(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<acc:string,member_from:timestamp_ntz,member_to:timestamp_ntz>" in plan
