@@ -1,13 +1,12 @@
 """Weekly utilization: booked hours against working-day capacity.
 
-The plan needs exactly one shuffle.  Spells, leave and bookings are expanded
-where they are read into one row per interval and reporting week, with a mask
-of the weekdays (slots Monday = 0 .. Friday = 4) the interval covers, and
-aggregated by (account, week) into five slots of (spell rows, leave flag,
-booked hours).  The partial
-aggregation runs before the exchange, so a hot account such as a placeholder
-that holds a tenth of all bookings sends at most one row per week from each
-map task.  No day-level row is ever shuffled or joined.
+Spells, leave and bookings are read as changes: the weeks in which an interval
+begins or ends, each with five slots (Monday = 0 .. Friday = 4) of spell rows,
+leave and booked hours.  Changes are added up by (account, week), partly before
+the shuffle, so a hot account such as a placeholder that holds a tenth of all
+bookings sends at most one row per week from each map task.  Then each account's
+changes are ordered and opened into all of its weeks.  So a spell of a year costs
+one row until the end, and no week-level or day-level row is shuffled or held in memory.
 
 Per slot, the day is a working day for each spell row covering it unless the
 account is on leave; its booked hours count once per such spell row, which
@@ -16,9 +15,11 @@ keeps the double counting of overlapping spells that the report relies on.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from staffload.functions.calendar import HOURS_PER_DAY, WEEK_KEYS, Period, ReportWeek, week_columns
@@ -35,9 +36,20 @@ from staffload.operators.days import (
 )
 
 SLOTS = range(5)
+#: The Monday from which calendar weeks are numbered.
+FIRST_MONDAY = dt.date(1970, 1, 5)
 UTILIZATION_COLUMNS = ["acc", *WEEK_KEYS, "hours", "working_days", "effort", "status"]
 
 
+def _month_parts(weeks: DataFrame) -> DataFrame:
+    """A row per month that the weekdays of the week from ``_mon`` on lie in, with one of its days as ``_a``."""
+    friday = F.date_add(F.col("_mon"), 4)
+    anchors = F.when(F.month("_mon") == F.month(friday), F.array(F.col("_mon"))).otherwise(
+        F.array(F.col("_mon"), friday)
+    )
+    return weeks.select("*", F.explode(anchors).alias("_a"))
+
+
 def week_rows(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, **values: Column) -> DataFrame:
     """Expand [lo, hi] of each row to reporting weeks, with a mask of the weekdays it covers.
 
@@ -52,11 +64,7 @@ def week_rows(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, *
         F.col(acc).alias("acc"), clo.alias("_lo"), chi.alias("_hi"), *[v.alias(k) for k, v in values.items()],
         F.explode(F.sequence(F.trunc(clo, "week"), F.trunc(chi, "week"), F.expr("interval 7 days"))).alias("_mon"),
     )
-    friday = F.date_add(F.col("_mon"), 4)
-    anchors = F.when(F.month("_mon") == F.month(friday), F.array(F.col("_mon"))).otherwise(
-        F.array(F.col("_mon"), friday)
-    )
-    parts = weeks.select("*", F.explode(anchors).alias("_a"))
+    parts = _month_parts(weeks)
     masks = []
     for k in SLOTS:
         day = F.date_add(F.col("_mon"), k)
@@ -65,51 +73,78 @@ def week_rows(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, *
     return tagged.filter(reduce(lambda a, b: a | b, [F.col(f"in{k}") for k in SLOTS]))
 
 
+def _week_changes(df: DataFrame, acc: str, lo: Column, hi: Column, period: Period, **values: Column) -> DataFrame:
+    """The weeks in which the days [lo, hi] of each row begin or end, and how the values of each weekday change there.
+
+    Weeks are calendar weeks, numbered. A row has at most four such weeks, however long it is. What
+    is still open in the period's last week has no end.
+    """
+    clo, chi = clipped_bounds(lo, hi, period)
+    spans = df.filter(clo <= chi).select(
+        F.col(acc).alias("acc"), *[v.alias(k) for k, v in values.items()],
+        _week_of(clo).alias("_w0"), F.weekday(clo).alias("_d0"), _week_of(chi).alias("_w1"), F.weekday(chi).alias("_d1"),
+    )
+    begins = F.when(F.col("_d0") <= SLOTS[-1], F.col("_w0")), F.when(F.col("_d0") > 0, F.col("_w0") + 1)
+    ends = F.when(F.col("_d1") < SLOTS[-1], F.col("_w1")), F.col("_w1") + 1
+    weeks = F.array_distinct(F.array_compact(F.array(*begins, *ends)))
+    rows = spans.select("*", F.explode(weeks).alias("week")).where(F.col("week") <= _week_of(F.lit(period.end)))
+    signs = []
+    for k in SLOTS:
+        begins = F.col("week") == F.col("_w0") + F.when(F.col("_d0") > k, 1).otherwise(0)
+        ends = F.col("week") == F.col("_w1") + F.when(F.col("_d1") >= k, 1).otherwise(0)
+        signs.append((begins.cast("int") - ends.cast("int")).alias(f"_c{k}"))
+    return rows.select("acc", "week", *values.keys(), *signs)
+
+
+def _week_of(day: Column) -> Column:
+    """Number of the calendar week of a day, counted from the one that begins on 1970-01-05."""
+    return F.floor(F.datediff(day, F.lit(FIRST_MONDAY)) / 7).cast("int")
+
+
 def week_slots(
     roster: DataFrame | None, allocations: DataFrame | None, period: Period, with_counts: bool = False,
     days_off: DataFrame | None = None,
 ) -> DataFrame:
     """Per (account, week): per weekday slot the spell count, leave flag and booked hours.
 
-    Hours ``h0``..``h4`` are fixed-point bigints (see ``to_fixed_point``).
+    Hours ``h0``..``h4`` are fixed-point bigints (see ``to_fixed_point``).  A
+    slot without spells, leave or hours holds nulls, and a row may hold nulls only.
     Either input may be left out to get the slots of the other alone; with
     ``with_counts`` the number of booking rows per slot (``n0``..``n4``) is
     added.  ``days_off`` holds an ``(acc, day)`` row for each day that one of
     the account's spell rows does not count.
     """
-    none_int = F.lit(None).cast("int")
-    none_hours = F.lit(None).cast("bigint")
     lo, hi = spell_bounds(period)
     parts = []
     if roster is not None:
         parts += [
-            week_rows(spell_rows(roster), "acc", lo, hi, period, spells=F.lit(1), leave=none_int, hours=none_hours),
-            week_rows(
-                typed_leave_rows(roster), "acc", F.col("off_from"), F.col("off_to"), period,
-                spells=none_int, leave=F.lit(1), hours=none_hours,
-            ),
+            _week_changes(spell_rows(roster), "acc", lo, hi, period, s=F.lit(1)),
+            _week_changes(typed_leave_rows(roster), "acc", F.col("off_from"), F.col("off_to"), period, l=F.lit(1)),
         ]
     if days_off is not None:
-        parts.append(week_rows(days_off, "acc", F.col("day"), F.col("day"), period, spells=F.lit(-1), leave=none_int, hours=none_hours))
+        parts.append(_week_changes(days_off, "acc", F.col("day"), F.col("day"), period, s=F.lit(-1)))
     if allocations is not None:
-        parts.append(
-            week_rows(
-                usable_bookings(allocations), "username", F.col("from_date"), F.col("to_date"), period,
-                spells=none_int, leave=none_int, hours=to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())),
-            ).withColumn("booked", F.lit(1))
-        )
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    aggs = []
-    for k in SLOTS:
-        here = F.col(f"in{k}")
-        aggs += [
-            F.sum(F.when(here, F.col("spells"))).alias(f"s{k}"),
-            F.max(F.when(here, F.col("leave"))).alias(f"l{k}"),
-            F.sum(F.when(here, F.col("hours"))).alias(f"h{k}"),
-        ]
-        if with_counts:
-            aggs.append(F.sum(F.when(here, F.col("booked"))).alias(f"n{k}"))
-    return rows.groupBy("acc", *WEEK_KEYS).agg(*aggs)
+        hours = to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours()))
+        counts = {"n": F.lit(1)} if with_counts else {}
+        parts.append(_week_changes(usable_bookings(allocations), "username", F.col("from_date"), F.col("to_date"), period, h=hours, **counts))
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    kinds = ["s", "l", "h", *(["n"] if with_counts else [])]
+    changes = changes.withColumns({c: F.lit(None).cast("bigint") for c in kinds if c not in changes.columns})
+    slots = [f"{c}{k}" for k in SLOTS for c in kinds]
+    sums = changes.groupBy("acc", "week").agg(*[F.sum(F.col(f"_c{x[1]}") * F.col(x[0])).alias(x) for x in slots])
+
+    # An account's slots stay as they are from one change to the next.
+    order = W.partitionBy("acc").orderBy("week")
+    upto = order.rowsBetween(W.unboundedPreceding, 0)
+    after = F.lead("week").over(order)
+    states = sums.select("acc", "week", after.alias("_next"), *[F.nullif(F.sum(x).over(upto), F.lit(0)).alias(x) for x in slots])
+    last = F.coalesce(F.col("_next") - 1, _week_of(F.lit(period.end)))
+    filled = F.when(F.coalesce(*slots).isNotNull(), F.sequence("week", last))
+    weeks = states.select("acc", *slots, F.explode(filled).alias("_week"))
+    monday = F.date_add(F.lit(FIRST_MONDAY), F.col("_week") * 7)
+    parts = _month_parts(weeks.select("acc", *slots, monday.alias("_mon")))
+    inside = [F.month(F.date_add("_mon", k)) == F.month("_a") for k in SLOTS]
+    return parts.select("acc", *week_columns(F.col("_a")), *[F.when(inside[int(x[1])], F.col(x)).alias(x) for x in slots])
 
 
 def united_slots(slots: DataFrame) -> DataFrame:

@@ -34,10 +34,22 @@ def test_weekly_utilization_shuffles_once(spark):
         plan = plan_of(runs.weekly_utilization(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1
+    exchanges = [line.split("Exchange ")[1].split(", ENSURE")[0] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Intervals are shuffled once, as sums; only the sums then move to their account.
+    assert [re.sub(r"#\d+", "", x) for x in exchanges] == ["hashpartitioning(acc, 8)", "hashpartitioning(acc, week, 8)"]
     assert "partial_sum" in plan
 
 
+def test_weeks_of_a_spell_are_opened_after_the_shuffle(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(runs.weekly_utilization(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    ahead, *shuffled = plan.split("Exchange hashpartitioning")
+    assert "sequence(" in ahead and not any("sequence(" in part for part in shuffled)
+
+
 def joins_of(spark, make) -> list[str]:
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
