@@ -20,80 +20,60 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffload.functions.calendar import WEEK_KEYS, Period
-from staffload.functions.status import IDLE, to_fixed_point
-from staffload.operators.days import usable_bookings, zero_hours
-from staffload.operators.utilization import SLOTS, week_rows, slot_day, slots_to_utilization, week_slots
+from staffload.functions.calendar import WEEK_KEYS
+from staffload.functions.status import IDLE
+from staffload.operators.days import usable_bookings
 from staffload.session import reliable
 
 FEATURES = ["known_effort", "prev_idle", "prev_effort", "idle_share_4"]
 
 
-def previous_week_end(day: Column) -> Column:
-    """Midnight after the last weekday of the reporting week before the one holding ``day``."""
-    first = F.greatest(F.trunc(day, "week"), F.trunc(day, "month"))
-    cutoff = F.when(F.weekday(first) == 0, F.date_sub(first, 2)).otherwise(first)
-    return cutoff.cast("timestamp_ntz")
+def known_bookings(allocations: DataFrame) -> DataFrame:
+    """Bookings without the weeks for which they were entered too late: those whose previous reporting week had ended.
 
+    A reporting week begins on a Monday, with the previous one ending on Friday, or on the first
+    of a month from Tuesday to Friday, with the previous one ending the day before.
+    """
+    entered = F.to_date("created_at")
+    monday = F.trunc(F.date_add(entered, 9), "week")
+    first = F.trunc(F.add_months(entered, 1), "month")
+    since = F.least(monday, F.when(F.weekday(first).between(1, 4), first))
+    booked = usable_bookings(allocations).filter(F.col("created_at").isNotNull())
+    return booked.withColumn("from_date", F.greatest("from_date", since))
 
-def known_utilization(roster: DataFrame, allocations: DataFrame, period: Period) -> DataFrame:
-    """Weekly utilization counting only bookings entered before the previous reporting week ended."""
-    rows = week_rows(
-        usable_bookings(allocations).filter(F.col("created_at").isNotNull()), "username",
-        F.col("from_date"), F.col("to_date"), period,
-        created=F.col("created_at"), hours=to_fixed_point(F.coalesce(F.col("hours_per_day"), zero_hours())),
-    )
-    first_day = F.greatest(slot_day(0), F.make_date(F.col("year"), F.col("month"), F.lit(1)))
-    known = rows.filter(F.col("created") < previous_week_end(first_day))
-    booked = known.groupBy("acc", *WEEK_KEYS).agg(
-        *[F.sum(F.when(F.col(f"in{k}"), F.col("hours"))).alias(f"h{k}") for k in SLOTS]
-    )
-    capacity = week_slots(roster, None, period).drop(*[f"h{k}" for k in SLOTS])
-    return slots_to_utilization(capacity.join(booked, ["acc", *WEEK_KEYS], "left"))
 
+def idle_features(utilization: DataFrame, weeks: DataFrame) -> DataFrame:
+    """One row per person-week after the first week, with the features and the actual label.
 
-def idle_features(roster: DataFrame, allocations: DataFrame, utilization: DataFrame, weeks: DataFrame,
-                  period: Period | None = None) -> DataFrame:
-    """One row per person-week after the first week, with the features and the actual label."""
-    period = period or Period.year()
+    ``utilization`` has the ``known_effort`` of the ``known_bookings``.
+    """
     u = utilization.join(F.broadcast(weeks.select(*WEEK_KEYS, "week_index")), WEEK_KEYS)
     idle = (F.col("status") == IDLE).cast("double")
-    prev = u.select("acc", (F.col("week_index") + 1).alias("week_index"),
-                    idle.alias("prev_idle"), F.col("effort").alias("prev_effort"))
-    w = Window.partitionBy("acc").orderBy("week_index").rangeBetween(-4, -1)
-    history = u.select("acc", "week_index", (F.sum(idle).over(w) / 4.0).alias("idle_share_4"))
-    known = known_utilization(roster, allocations, period).select(
-        *["acc", *WEEK_KEYS], F.col("effort").alias("known_effort")
-    )
-    return (
-        u.filter(F.col("week_index") > 1)
-        .join(prev, ["acc", "week_index"], "left")
-        .join(history, ["acc", "week_index"], "left")
-        .join(known, ["acc", *WEEK_KEYS], "left")
-        .select(
-            "acc", *WEEK_KEYS, "week_index",
-            F.coalesce("known_effort", F.lit(0.0)).alias("known_effort"),
-            F.coalesce("prev_idle", F.lit(0.0)).alias("prev_idle"),
-            F.coalesce("prev_effort", F.lit(0.0)).alias("prev_effort"),
-            F.coalesce("idle_share_4", F.lit(0.0)).alias("idle_share_4"),
-            idle.alias("label"),
-        )
-    )
-
-
-def idle_forecast(roster: DataFrame, allocations: DataFrame, utilization: DataFrame, weeks: DataFrame,
-                  period: Period | None = None, train_months: int = 6) -> DataFrame:
+    by_week = Window.partitionBy("acc").orderBy("week_index")
+    before, recent = by_week.rangeBetween(-1, -1), by_week.rangeBetween(-4, -1)
+    features = {
+        "known_effort": F.col("known_effort"),
+        "prev_idle": F.max(idle).over(before),
+        "prev_effort": F.max("effort").over(before),
+        "idle_share_4": F.sum(idle).over(recent) / 4.0,
+    }
+    rows = u.select("acc", *WEEK_KEYS, "week_index", *[F.coalesce(v, F.lit(0.0)).alias(c) for c, v in features.items()], idle.alias("label"))
+    return rows.filter(F.col("week_index") > 1)
+
+
+def idle_forecast(utilization: DataFrame, weeks: DataFrame, train_months: int = 6) -> DataFrame:
     """Probability and prediction that each person is idle in each week, with the actual outcome.
 
-    ``weeks`` are the reporting weeks of the period. Rows of its last week have the split ``next``
+    ``utilization`` has the ``known_effort`` of the ``known_bookings``; ``weeks`` are the reporting
+    weeks of the period. Rows of its last week have the split ``next``
     and no outcome.
     """
     coming = F.col("week_index") == weeks.agg(F.max("week_index")).first()[0]
     split = F.when(coming, "next").when(F.col("month") <= train_months, "train").otherwise("test")
-    feats = reliable(idle_features(roster, allocations, utilization, weeks, period))
+    feats = reliable(idle_features(utilization, weeks))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
     train = assembled.filter(split == "train")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)

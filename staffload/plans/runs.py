@@ -352,8 +352,8 @@ def idle_forecast(spark, data_dir):
     """Who is idle in each week of the report year and in the first week after it."""
     period = Period(REPORT_YEAR.start, chosen_week(1, 1, REPORT_YEAR.end.year + 1).days().end)
     people, booked = roster(spark, data_dir), allocations(spark, data_dir)
-    util = reliable(U.weekly_utilization(people, booked, period))
-    return F_.idle_forecast(people, booked, util, A.report_weeks(spark, period), period)
+    util = U.weekly_utilization(people, booked, period, known=F_.known_bookings(booked))
+    return F_.idle_forecast(util, A.report_weeks(spark, period))
 
 
 def bench_weeks(spark, data_dir):
