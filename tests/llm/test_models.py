@@ -18,7 +18,7 @@ from staffload.llm.curriculum import curriculum, training_order
 from staffload.llm.deobfuscation import letter_model, restore
 from staffload.llm.language_scores import language_scores
 from staffload.llm.license_scan import scan_licenses
-from staffload.llm.quality import judge_quality, kneser_ney
+from staffload.llm.quality import grams, judge_quality, kneser_ney, probabilities
 from staffload.llm.tables import read_table, shared_folder
 from staffload.llm.token_files import read_token_files, token_digests, tokenizer_file, write_token_files
 from staffload.llm.toxicity import toxicity, toxicity_scores, train, train_scorer
@@ -124,12 +124,20 @@ def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
 
 
 def test_kneser_ney_probabilities_add_up():
-    counts = np.zeros(40**4, np.int64)
-    counts[np.random.default_rng(3).integers(0, 40**4, 5000)] += 3
-    sums = (10.0 ** kneser_ney(counts)).reshape(-1, 40).sum(axis=1)
+    r = np.random.default_rng(3)
+    codes, counts = np.unique(r.integers(0, 1 << 32, 5000) & 0x0F0F0FFF, return_counts=True)
+    model = kneser_ney(codes, 3 * counts)
+    contexts = np.concatenate((codes[:500] >> 8, r.integers(0, 1 << 24, 500))).astype(np.uint32)
+    sums = probabilities(model, (contexts[:, None] << np.uint32(8) | np.arange(256, dtype=np.uint32)).reshape(-1)).reshape(-1, 256).sum(axis=1)
     assert np.allclose(sums, 1, atol=1e-3)
 
 
+def test_each_written_character_counts_for_itself():
+    texts = ["a[b", "a{b", "A[b", "a1b", "a2b", "aéb", "aèb"]
+    code, at = grams(pa.array(texts))
+    assert len({tuple(code[a:b]) for a, b in zip(at, at[1:])}) == len(texts)
+
+
 def test_quality_keeps_good_texts(spark, odd_docs, no_docs):
     labels = read_table(spark, SMALL, "labels")
     judged = {row["doc_id"]: row["kept"] for row in judge_quality(read_table(spark, SMALL, "documents"), labels.where("quality = 1")).collect()}
