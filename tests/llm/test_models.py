@@ -114,6 +114,18 @@ def test_toxicity_of_held_out_texts(spark):
     assert sum(toxic) > 0.7 * len(toxic) and sum(clean) < 0.02 * len(clean)
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up texts for the test. One insult stands only in texts whose ids have the highest hashes.
+    r = random.Random(5)
+    ids = [row["id"] for row in spark.range(6_000).orderBy(F.xxhash64("id")).collect()]
+    insults = ["worthless" if k < 5_500 else "moron" for k in range(6_000)]
+    rows = [(id_, " ".join([*r.choices("abcdefghijklmnopqrstuvwxyz", k=12), *([insults[k]] if k % 4 == 0 else [])]), int(k % 4 == 0)) for k, id_ in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scorer = train_scorer(docs.drop("toxic"), docs.drop("text"))
+    keyed = spark.createDataFrame([("late", "a b c moron"), ("early", "a b c worthless"), ("clean", "a b c")], "key string, text string")
+    assert {row["key"] for row in toxicity(keyed, scorer).collect() if row["score"] >= 0.5} == {"late", "early"}
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     scorer = train(["bad worm %d" % k if k % 2 else "good day %d" % k for k in range(60)], np.arange(60) % 2 == 1)
     keyed = odd_docs.select(F.col("doc_id").alias("key"), "text")
