@@ -5,6 +5,7 @@ import re
 import pytest
 
 from conftest import data_dir
+from staffload.operators import lists as L
 from staffload.plans import runs
 from staffload.plans.merge import touched_weeks
 
@@ -50,6 +51,15 @@ def test_weeks_of_a_spell_are_opened_after_the_shuffle(spark):
     assert "sequence(" in ahead and not any("sequence(" in part for part in shuffled)
 
 
+@pytest.mark.parametrize("name", ["allocated_list", "not_full_list", "idle_list"])
+def test_lists_of_all_weeks_are_opened_after_they_are_laid_out(spark, name):
+    d = data_dir("sf0.001")
+    people, booked, util = runs.roster(spark, d), runs.allocations(spark, d), runs.utilization(spark, d)
+    tables = {"allocated_list": (booked, people), "not_full_list": (booked,), "idle_list": (people,)}[name]
+    ahead, *shuffled = plan_of(getattr(L, name)(*tables, util, None)).split("Exchange ")
+    assert "Generate inline" in ahead and shuffled[0].startswith("hashpartitioning(year")
+
+
 def joins_of(spark, make) -> list[str]:
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
