@@ -85,3 +85,17 @@ def test_csv_without_a_header_names_it(spark):
     spark.createDataFrame([("ann", "2023-06-12")], "Username string, `From Date` string").write.csv(path, header=True)
     with pytest.raises(SchemaError, match="To Date"):
         read_allocations(spark, path, "csv")
+
+
+def test_tables_are_scanned_in_small_parts_unless_set(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name, None)
+    try:
+        spark.conf.unset(name)
+        read_roster(spark, f"{data_dir('sf0.001')}/roster.parquet")
+        assert int(spark.conf.get(name)) == 16 << 20
+        spark.conf.set(name, "1000000")
+        read_roster(spark, f"{data_dir('sf0.001')}/roster.parquet")
+        assert spark.conf.get(name) == "1000000"
+    finally:
+        spark.conf.set(name, before) if before is not None else spark.conf.unset(name)
