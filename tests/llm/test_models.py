@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from staffload.llm import idcoder, subwords
+from staffload.llm import idcoder, language_scores as scores, subwords
 from staffload.llm.curriculum import curriculum, training_order
 from staffload.llm.deobfuscation import letter_model, restore
 from staffload.llm.language_scores import language_scores
@@ -209,3 +209,12 @@ def test_language_scores_beat_word_counts(spark, odd_docs, no_docs):
     assert language_scores(odd_docs, F.lit(True), tokenizer_file()).count() == 10
     assert language_scores(odd_docs, F.lit(False), tokenizer_file()).count() == 10
     assert language_scores(no_docs, F.lit(True), tokenizer_file()).count() == 0
+
+
+def test_all_training_texts_teach_the_attention_model(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"text {k} of thirty") for k in range(30)], "doc_id long, text string")
+    taught = []
+    teach = scores.train_model
+    monkeypatch.setattr(scores, "train_model", lambda texts, tokenizer: taught.extend(texts.collect()) or teach(texts, tokenizer))
+    language_scores(docs, F.col("doc_id") < 20, tokenizer_file()).collect()
+    assert sorted(row["text"] for row in taught) == sorted(f"text {k} of thirty" for k in range(20))
