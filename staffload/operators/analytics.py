@@ -195,7 +195,8 @@ def idle_streaks(utilization: DataFrame, weeks: DataFrame) -> DataFrame:
     Gaps and islands over the account's idle weeks; a window holds at most
     one row per reporting week of the period.
     """
-    idle = utilization.filter(F.col("status") == IDLE).join(
+    # Hours of 0 are what IDLE means; comparing the label works the hours out twice, in code too long to be compiled.
+    idle = utilization.filter(F.col("hours") == 0).join(
         F.broadcast(weeks.select(*WEEK_KEYS, "week_index")), WEEK_KEYS
     )
     w = Window.partitionBy("acc").orderBy("week_index")

@@ -137,3 +137,14 @@ def test_daily_hours_shuffle_weeks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange") == 1 and "hashpartitioning(username" in plan and "monday" in plan.split("Exchange")[1]
+
+
+def test_idle_streaks_run_as_compiled_code(spark, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        runs.idle_streaks(spark, data_dir("sf0.001")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java interprets longer methods instead of compiling them.
+    assert sizes and max(sizes) <= 8000
